@@ -45,18 +45,15 @@ def joined_means(facts: DataFrame, dim: DataFrame, spec: MeansSpec, broadcast_ro
     )
 
 
-def pre_aggregated_means(
-    facts: DataFrame, dim: DataFrame, spec: MeansSpec, broadcast_rows: int | None = None
-) -> DataFrame:
-    """Per-result-row means, computed by counting facts per join key before the join.
+def means_state(facts: DataFrame, dim: DataFrame, spec: MeansSpec, broadcast_rows: int | None = None) -> DataFrame:
+    """Per group: sum and count of each parsed measure over the joined result rows.
 
     Facts are first reduced to one row per (join key, fact-side group keys)
-    with their count ``n``; Spark does this with a map-side partial aggregate,
-    so an athlete holding a large share of all results shrinks to a handful of
-    rows before any shuffle.  The join then carries counts, and each mean is
-    ``sum(value * n) / sum(n over rows where the value reads)``, which equals
-    the mean over the un-aggregated joined rows.  NaN and infinity propagate
-    as they would in a plain mean.
+    with their count ``n``; Spark does this with a map-side partial
+    aggregate, so an athlete holding a large share of all results shrinks to
+    a handful of rows before any shuffle.  The join then carries counts, and
+    each sum is ``sum(value * n)``.  Sums and counts add up across inputs, so
+    the state of new rows can be merged into an earlier state.
     """
     fact_cols = [F.col(quote_name(spec.join_key))] + [
         F.col(quote_name(k.column)).alias(k.name) for k in spec.keys if k.side == "fact"
@@ -70,12 +67,45 @@ def pre_aggregated_means(
     aggs = []
     for m in spec.measures:
         value = F.col(f"m_{m}").cast("double")
-        total = F.sum(value * F.col("n"))
-        weight = F.sum(F.when(value.isNotNull(), F.col("n")))
-        aggs.append(F.try_divide(total, weight).alias(f"avg_{m}"))
+        aggs.append(F.sum(value * F.col("n")).alias(f"sum_{m}"))
+        aggs.append(F.sum(F.when(value.isNotNull(), F.col("n")).otherwise(F.lit(0))).alias(f"count_{m}"))
     return joined.groupBy(*[F.col(quote_name(k)) for k in spec.key_names()]).agg(*aggs)
 
 
+def merge_states(states: Sequence[DataFrame], spec: MeansSpec) -> DataFrame:
+    """Add up several sum-and-count states group by group (NULL keys match NULL keys)."""
+    merged = states[0]
+    for other in states[1:]:
+        merged = merged.unionByName(other)
+    aggs = []
+    for m in spec.measures:
+        aggs.append(F.sum(f"sum_{m}").alias(f"sum_{m}"))
+        aggs.append(F.sum(f"count_{m}").alias(f"count_{m}"))
+    return merged.groupBy(*[F.col(quote_name(k)) for k in spec.key_names()]).agg(*aggs)
+
+
+def means_from_state(state: DataFrame, spec: MeansSpec) -> DataFrame:
+    """Means from a sum-and-count state; NULL where no value was readable."""
+    return state.select(
+        *[F.col(quote_name(k)) for k in spec.key_names()],
+        *[
+            F.when(F.col(f"count_{m}") > 0, F.col(f"sum_{m}") / F.col(f"count_{m}")).alias(f"avg_{m}")
+            for m in spec.measures
+        ],
+    )
+
+
+def pre_aggregated_means(
+    facts: DataFrame, dim: DataFrame, spec: MeansSpec, broadcast_rows: int | None = None
+) -> DataFrame:
+    """Per-result-row means, computed from counts of facts per join key (see ``means_state``).
+
+    The result equals the mean over the un-aggregated joined rows; NaN and
+    infinity propagate as they would in a plain mean.
+    """
+    return means_from_state(means_state(facts, dim, spec, broadcast_rows), spec)
+
+
 def latest_per_group(df: DataFrame, keys: Sequence[str], order_by: str, columns: Sequence[str] | None = None) -> DataFrame:
     """For each key, the row with the greatest ``order_by`` value.
 

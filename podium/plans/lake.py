@@ -8,7 +8,8 @@ Layout under a lake folder::
     gold/avg_stats/            mean height and weight per sport, medal, sex, country
 
 Each full step replaces its layer.  ``incremental_refresh`` instead folds in
-only files it has not seen, tracked by a streaming checkpoint per table.
+only files it has not seen, tracked by a streaming checkpoint per table, and
+updates gold from stored sums and counts rather than from all of silver.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.text import quote_name
-from podium.operators.aggregates import pre_aggregated_means
-from podium.operators.joins import DEFAULT_BROADCAST_ROWS
+from podium.operators.aggregates import means_from_state, means_state, merge_states, pre_aggregated_means
+from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from podium.operators.transforms import distinct_rows, normalize_text
 from podium.sources.landing import (
     FAITHFUL_CSV_OPTIONS,
     bronze_schema,
-    check_landed_files,
+    check_headers,
     read_landed_table,
     require_conforming,
 )
@@ -104,7 +105,7 @@ def check_landing(
     if require_all and missing:
         raise FileNotFoundError(f"no landed file for {', '.join(missing)} under {lake}/landing")
     for table in present:
-        require_conforming(check_landed_files(landed_files(spark, lake, table), header_only=True))
+        require_conforming(check_headers(landed_files(spark, lake, table)))
     return present
 
 
@@ -130,14 +131,21 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+SOURCE_FILE = "_source_file"
+
+
 def _merge_batch(spark: SparkSession, lake: str, table: str, normalize: bool):
     """``foreachBatch`` function: append bronze, and add to silver only rows it lacks."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(f"{lake}/bronze/{table}/batch_id={batch_id}")
-            fresh = silver_rows(batch, normalize)
+            batch.select(F.col(SOURCE_FILE).alias("file")).distinct().write.mode("overwrite").parquet(
+                f"{lake}/_processed/{table}/batch_id={batch_id}"
+            )
+            rows = batch.drop(SOURCE_FILE)
+            rows.write.mode("overwrite").parquet(f"{lake}/bronze/{table}/batch_id={batch_id}")
+            fresh = silver_rows(rows, normalize)
             silver_path = f"{lake}/silver/{table}"
             existing = _existing(spark, silver_path)
             if existing is not None:
@@ -164,9 +172,10 @@ def incremental_refresh(
     records which files each run processed, so a rerun after a stop neither
     skips nor repeats a file.  Each micro-batch writes its own bronze and
     silver folder (``batch_id=<n>``), replacing an earlier attempt, and adds
-    to silver only normalized rows that no earlier batch holds.  Gold is
-    rebuilt from silver once both tables have rows; until then the result is
-    None.
+    to silver only normalized rows that no earlier batch holds, and records
+    which files the batch read under ``_processed``.  Gold then folds in the
+    new silver rows (``fold_gold``) once both tables have rows; until then
+    the result is None.
     """
     present = check_landing(spark, lake, tables, require_all=False)
     for table in present:
@@ -175,6 +184,7 @@ def incremental_refresh(
             .option("header", True)
             .options(**dict(FAITHFUL_CSV_OPTIONS))
             .csv(f"{lake}/landing/{table}/")
+            .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
         )
         query = (
             stream.writeStream.foreachBatch(_merge_batch(spark, lake, table, normalize))
@@ -183,11 +193,60 @@ def incremental_refresh(
             .start()
         )
         query.awaitTermination()
-    results = _existing(spark, f"{lake}/silver/{FACT_TABLE}")
-    bio = _existing(spark, f"{lake}/silver/{DIM_TABLE}")
-    if results is None or bio is None:
+    return fold_gold(spark, lake, spec)
+
+
+def _max_batch(df: DataFrame) -> int:
+    value = df.agg(F.max("batch_id")).first()[0]
+    return -1 if value is None else int(value)
+
+
+def fold_gold(spark: SparkSession, lake: str, spec: MeansSpec = BATCH_SPEC) -> DataFrame | None:
+    """Bring gold up to date with silver rows added since the last fold.
+
+    Gold keeps a state of sums and counts per group under ``_gold_state``,
+    with marks saying through which silver batch of each table it is
+    complete.  New result rows meet all bio rows and earlier result rows meet
+    the new bio rows, which together add exactly the new joined rows, so the
+    old state never has to be recomputed.  Earlier result rows are narrowed
+    to the athletes of the new bio rows before they are counted.
+    """
+    silver_results = _existing(spark, f"{lake}/silver/{FACT_TABLE}")
+    silver_bio = _existing(spark, f"{lake}/silver/{DIM_TABLE}")
+    if silver_results is None or silver_bio is None:
         return None
-    results, bio = results.drop("batch_id"), bio.drop("batch_id")
+    state_root = f"{lake}/_gold_state"
+    marks = _existing(spark, f"{state_root}/marks")
+    last = marks.agg(F.max("run")).first()[0] if marks is not None else None
+    if last is None:
+        run, r_mark, b_mark, old = 0, -1, -1, None
+    else:
+        through = {r["table"]: r["through_batch"] for r in marks.where(F.col("run") == last).collect()}
+        run, r_mark, b_mark = last + 1, through[FACT_TABLE], through[DIM_TABLE]
+        old = spark.read.parquet(f"{state_root}/state/run={last}")
+    r_new, b_new = _max_batch(silver_results), _max_batch(silver_bio)
+    if old is not None and (r_new, b_new) == (r_mark, b_mark):
+        state = old
+    else:
+        batch = F.col("batch_id")
+        new_results = silver_results.where((batch > r_mark) & (batch <= r_new)).drop("batch_id")
+        old_results = silver_results.where(batch <= r_mark).drop("batch_id")
+        new_bio = silver_bio.where((batch > b_mark) & (batch <= b_new)).drop("batch_id")
+        all_bio = silver_bio.where(batch <= b_new).drop("batch_id")
+        parts = [means_state(new_results, all_bio, spec, DEFAULT_BROADCAST_ROWS)]
+        if r_mark >= 0:
+            touched = bounded_broadcast(new_bio.select(spec.join_key).distinct(), DEFAULT_BROADCAST_ROWS)
+            parts.append(
+                means_state(old_results.join(touched, spec.join_key, "left_semi"), new_bio, spec, DEFAULT_BROADCAST_ROWS)
+            )
+        if old is not None:
+            parts.insert(0, old)
+        merge_states(parts, spec).write.mode("overwrite").parquet(f"{state_root}/state/run={run}")
+        spark.createDataFrame(
+            [(run, FACT_TABLE, r_new), (run, DIM_TABLE, b_new)], "run bigint, table string, through_batch bigint"
+        ).write.mode("append").parquet(f"{state_root}/marks")
+        state = spark.read.parquet(f"{state_root}/state/run={run}")
     gold_path = f"{lake}/gold/avg_stats"
-    overwrite_parquet(gold_rows(results, bio, spec), gold_path)
+    gold = means_from_state(state, spec).withColumn(spec.stamp, F.current_timestamp())
+    overwrite_parquet(gold, gold_path)
     return spark.read.parquet(gold_path)
