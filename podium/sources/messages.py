@@ -98,7 +98,11 @@ def decode_messages(
         F.col("key").cast("string").alias("key"),
         F.col("value").alias("_value"),
         text.alias("_text"),
-    ).select("*", parsed_from("_text", fields).alias("_parsed"), member_names(F.col("_text")).alias("_names"))
+    ).select(
+        "*",
+        decode_json(F.col("_text"), fields, corrupt=True).alias("_parsed"),
+        member_names(F.col("_text")).alias("_names"),
+    )
     readable = F.col("_names").isNotNull()
     out = [F.col(c) for c in keep] + [F.col("key")]
     out += [F.when(readable, F.col("_parsed").getField(name)).alias(name) for name, _ in fields]
@@ -119,10 +123,6 @@ def with_status(messages: DataFrame, fields: Sequence[tuple[str, str]] = RESULT_
     return messages.withColumn("status", status)
 
 
-def parsed_from(text_col: str, fields: Sequence[tuple[str, str]]) -> Column:
-    return decode_json(F.col(text_col), fields, corrupt=True)
-
-
 def decode_fields(messages: DataFrame, fields: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
     """The listed fields of each message (and the ``keep`` columns), no status.
 

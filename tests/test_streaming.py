@@ -7,7 +7,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from podium.plans import stream_jobs, topic_jobs
 from podium.sources.topics import Topic
