@@ -282,3 +282,48 @@ def approx_height_quantiles(spark: SparkSession, tables: str, accuracy: int = 10
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("sport", "sex", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+MEDALS = ("gold", "silver", "bronze")
+
+
+def medal_counts_by_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Medals per edition and entered country, a team medal counted once per contest.
+
+    Results are taken in their silver form (text lower-cased and trimmed,
+    exact repeats removed), so 'Gold', 'GOLD' and ' Gold' are one medal.  An
+    award is one (edition, country, contest, medal); team entrants share the
+    contest's result_id and so add one award.  A row without a result_id is
+    its own award.  Rows without one of the three medals are not counted.
+    """
+    silver = distinct_rows(normalize_text(read_table(spark, tables, FACT)))
+    medalled = silver.where(F.col("medal").isin(*MEDALS))
+    whole_row = F.struct(*[F.col(c) for c in FACT_COLUMNS])
+    contest = F.struct(F.col("result_id"), F.when(F.col("result_id").isNull(), whole_row).alias("row"))
+    awards = medalled.select("edition", "country_noc", "medal", contest.alias("contest")).distinct()
+    counts = awards.groupBy("edition", "country_noc").agg(
+        *[F.count(F.when(F.col("medal") == m, 1)).alias(m) for m in MEDALS], F.count(F.lit(1)).alias("total")
+    )
+    return counts
+
+
+MEDAL_COUNTS_BY_COUNTRY_SQL = """
+WITH silver AS (
+  SELECT DISTINCT trim(lower(edition), ' ') AS edition, edition_id, trim(lower(country_noc), ' ') AS country_noc,
+         trim(lower(sport), ' ') AS sport, trim(lower(event), ' ') AS event, result_id,
+         trim(lower(athlete), ' ') AS athlete, athlete_id, trim(lower(pos), ' ') AS pos,
+         trim(lower(medal), ' ') AS medal, trim(lower(isTeamSport), ' ') AS isTeamSport
+  FROM athlete_event_results),
+awards AS (
+  SELECT DISTINCT edition, country_noc, medal,
+         CASE WHEN result_id IS NOT NULL THEN CAST(result_id AS VARCHAR)
+              ELSE 'row:' || to_json(struct_pack(edition, edition_id, country_noc, sport, event, athlete,
+                                                 athlete_id, pos, medal, isTeamSport)) END AS contest
+  FROM silver WHERE medal IN ('gold', 'silver', 'bronze'))
+SELECT edition, country_noc,
+       count(*) FILTER (WHERE medal = 'gold') AS gold,
+       count(*) FILTER (WHERE medal = 'silver') AS silver,
+       count(*) FILTER (WHERE medal = 'bronze') AS bronze,
+       count(*) AS total
+FROM awards GROUP BY 1, 2
+"""

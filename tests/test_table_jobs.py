@@ -17,6 +17,7 @@ CHECKED = [
     (T.bio_duplicate_ids, T.BIO_DUPLICATE_IDS_SQL),
     (T.bio_measure_quality, T.BIO_MEASURE_QUALITY_SQL),
     (T.group_means_per_athlete, T.GROUP_MEANS_PER_ATHLETE_SQL),
+    (T.medal_counts_by_country, T.MEDAL_COUNTS_BY_COUNTRY_SQL),
 ]
 
 
@@ -92,3 +93,22 @@ def test_approx_height_quantiles_rank_error(spark, odd):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (r, q)
             assert min(abs(k - q * n) for k in ranks) <= max(0.01 * n, 1)
+
+
+def test_medal_counts_brute_force(spark, odd):
+    rows = spark.read.parquet(f"{odd}/athlete_event_results.parquet").collect()
+    silver = {tuple(v.lower().strip(" ") if isinstance(v, str) else v for v in r) for r in rows}
+    names = T.FACT_COLUMNS
+    awards = set()
+    for r in silver:
+        row = dict(zip(names, r))
+        if row["medal"] not in T.MEDALS:
+            continue
+        contest = row["result_id"] if row["result_id"] is not None else ("row", r)
+        awards.add((row["edition"], row["country_noc"], row["medal"], contest))
+    table: dict = {}
+    for edition, country, medal, _ in awards:
+        counts = table.setdefault((edition, country), {"gold": 0, "silver": 0, "bronze": 0})
+        counts[medal] += 1
+    expected = [(e, c, v["gold"], v["silver"], v["bronze"], sum(v.values())) for (e, c), v in table.items()]
+    assert same_rows(T.medal_counts_by_country(spark, odd).collect(), expected)
