@@ -20,9 +20,10 @@ from podium.operators.transforms import filter_numeric
 from podium.sources.messages import AGGREGATE_FIELDS, RESULT_FIELDS, decode_fields, with_status
 from podium.sources.storage import new_work_folder
 from podium.sources.tables import read_table
-from podium.sources.topics import RECORD_COLUMNS, Topic, json_records
+from podium.sources.topics import RECORD_COLUMNS, Topic
 from podium.spec import STREAM_SPEC, MeansSpec
 from podium.streaming.rates import RATE_COLUMNS, rate_per_minute
+from podium.streaming.replay import replay_table, tail_topic
 from podium.streaming.running import (
     current_means,
     message_facts,
@@ -152,7 +153,7 @@ def replay_and_stream_means(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the results table into an empty input topic, then stream it into running means."""
     run = MeansRun(spark, "replay-and-stream")
     topic = Topic(INPUT_TOPIC, path=f"{run.work}/topics/{INPUT_TOPIC}")
-    topic.publish(json_records(read_table(spark, tables, "athlete_event_results"), key="result_id"))
+    replay_table(read_table(spark, tables, "athlete_event_results"), topic, key="result_id")
     run.start(topic, read_table(spark, tables, "athlete_bio")).awaitTermination()
     return run.table_means().select(*MEANS_COLUMNS)
 
@@ -190,10 +191,8 @@ def tail_aggregate_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Every update message with its seven fields as text, printed per micro-batch and kept."""
     work = new_work_folder(spark, "tail")
     text_fields = [(name, "string") for name, _ in AGGREGATE_FIELDS]
-    decoded = decode_fields(update_topic(tables).read_stream(spark), text_fields)
     table = BatchTableSink(f"{work}/tail")
-    writer = decoded.writeStream.outputMode("append").foreachBatch(FanOut([ConsoleSink(20), table]))
-    run_to_end(writer, f"{work}/_checkpoints/tail", spark)
+    tail_topic(spark, update_topic(tables), text_fields, [ConsoleSink(20), table], f"{work}/_checkpoints/tail")
     return table.read(spark).select(*[name for name, _ in text_fields])
 
 
