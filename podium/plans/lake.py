@@ -132,6 +132,12 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 SOURCE_FILE = "_source_file"
+ROW_HASH = "_row_hash"
+
+
+def _row_hash(columns: Sequence[str]):
+    """A 64-bit hash of every column, equal for rows that are equal (NULL included)."""
+    return F.xxhash64(*[F.col(quote_name(c)) for c in columns])
 
 
 def _merge_batch(spark: SparkSession, lake: str, table: str, normalize: bool):
@@ -145,14 +151,23 @@ def _merge_batch(spark: SparkSession, lake: str, table: str, normalize: bool):
             )
             rows = batch.drop(SOURCE_FILE)
             rows.write.mode("overwrite").parquet(f"{lake}/bronze/{table}/batch_id={batch_id}")
-            fresh = silver_rows(rows, normalize)
+            fresh = silver_rows(rows, normalize).withColumn(ROW_HASH, _row_hash(rows.columns))
             silver_path = f"{lake}/silver/{table}"
             existing = _existing(spark, silver_path)
             if existing is not None:
-                earlier = existing.where(F.col("batch_id") != batch_id).drop("batch_id")
+                # Only earlier rows whose whole-row hash occurs in this batch can
+                # repeat one of its rows; the hash set is bounded by the batch, so
+                # silver is filtered while scanned instead of shuffled in full.
+                hashes = bounded_broadcast(fresh.select(ROW_HASH).distinct(), DEFAULT_BROADCAST_ROWS)
+                earlier = (
+                    existing.where(F.col("batch_id") != batch_id)
+                    .drop("batch_id")
+                    .withColumn(ROW_HASH, _row_hash(rows.columns))
+                    .join(hashes, ROW_HASH, "left_semi")
+                )
                 same = [fresh[quote_name(c)].eqNullSafe(earlier[quote_name(c)]) for c in fresh.columns]
                 fresh = fresh.join(earlier, same, "left_anti")
-            fresh.write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}")
+            fresh.drop(ROW_HASH).write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -165,12 +180,14 @@ def incremental_refresh(
     normalize: bool = True,
     spec: MeansSpec = BATCH_SPEC,
     tables: Sequence[str] = LAKE_TABLES,
+    files_per_batch: int = 256,
 ) -> DataFrame | None:
     """Fold files landed since the last run into bronze and silver, then rebuild gold.
 
     A file stream per table, with its checkpoint under ``<lake>/_checkpoints``,
     records which files each run processed, so a rerun after a stop neither
-    skips nor repeats a file.  Each micro-batch writes its own bronze and
+    skips nor repeats a file.  A micro-batch takes at most ``files_per_batch``
+    files, which bounds the work a retry repeats.  Each micro-batch writes its own bronze and
     silver folder (``batch_id=<n>``), replacing an earlier attempt, and adds
     to silver only normalized rows that no earlier batch holds, and records
     which files the batch read under ``_processed``.  Gold then folds in the
@@ -183,6 +200,7 @@ def incremental_refresh(
             spark.readStream.schema(bronze_schema(table))
             .option("header", True)
             .options(**dict(FAITHFUL_CSV_OPTIONS))
+            .option("maxFilesPerTrigger", files_per_batch)
             .csv(f"{lake}/landing/{table}/")
             .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
         )
