@@ -3,7 +3,8 @@
 A value is read as UTF-8; invalid bytes become U+FFFD so the rest of the
 message still decodes.  Fields are matched by exact, case-sensitive name;
 unknown members are ignored and a member whose JSON type does not fit the
-field gives NULL for that field alone.
+field (a quoted or fractional number for an integer, a number beyond its
+range, anything but a string for text) gives NULL for that field alone.
 """
 
 from __future__ import annotations
@@ -71,17 +72,41 @@ def member_names(text: Column) -> Column:
     return F.json_object_keys(text)
 
 
-def message_status(value: Column, text: Column, names: Column, corrupt: Column) -> Column:
+def non_text_members(text: Column, fields: Sequence[tuple[str, str]]) -> dict[str, Column]:
+    """For each text field: true when its member holds a JSON number, boolean, object or array.
+
+    ``from_json`` renders such members as text; their JSON type is read from
+    a VARIANT parse of the same record.  A missing member, a JSON null and a
+    record that does not parse give false.
+    """
+    record = F.try_parse_json(text)
+    flags = {}
+    for name, kind in fields:
+        if kind != "string":
+            continue
+        member_type = F.schema_of_variant(F.try_variant_get(record, f"$.{name}", "variant"))
+        flags[name] = F.coalesce(~member_type.isin("STRING", "VOID"), F.lit(False))
+    return flags
+
+
+def message_status(value: Column, text: Column, names: Column, mistyped: Column) -> Column:
     """'empty', 'bad_utf8', 'malformed', 'mistyped' or 'ok', the first that applies."""
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(value.cast("string")), F.lit("bad_utf8"))
         .when(names.isNull(), F.lit("malformed"))
-        .when(corrupt.isNotNull(), F.lit("mistyped"))
+        .when(mistyped, F.lit("mistyped"))
         .otherwise(F.lit("ok"))
     )
 
 
+def _any(flags: Sequence[Column]) -> Column:
+    out = F.lit(False)
+    for flag in flags:
+        out = out | flag
+    return out
+
+
 def decode_messages(
     messages: DataFrame,
     fields: Sequence[tuple[str, str]] = RESULT_FIELDS,
@@ -103,15 +128,16 @@ def decode_messages(
         decode_json(F.col("_text"), fields, corrupt=True).alias("_parsed"),
         member_names(F.col("_text")).alias("_names"),
     )
+    flags = non_text_members(F.col("_text"), fields)
+    staged = staged.select("*", *[flag.alias(f"_non_text_{name}") for name, flag in flags.items()])
     readable = F.col("_names").isNotNull()
     out = [F.col(c) for c in keep] + [F.col("key")]
-    out += [F.when(readable, F.col("_parsed").getField(name)).alias(name) for name, _ in fields]
+    for name, _ in fields:
+        usable = readable & ~F.col(f"_non_text_{name}") if name in flags else readable
+        out.append(F.when(usable, F.col("_parsed").getField(name)).alias(name))
     if with_status:
-        out.append(
-            message_status(F.col("_value"), F.col("_text"), F.col("_names"), F.col("_parsed").getField(CORRUPT)).alias(
-                "status"
-            )
-        )
+        mistyped = F.col("_parsed").getField(CORRUPT).isNotNull() | _any([F.col(f"_non_text_{n}") for n in flags])
+        out.append(message_status(F.col("_value"), F.col("_text"), F.col("_names"), mistyped).alias("status"))
     return staged.select(*out)
 
 
@@ -119,7 +145,8 @@ def with_status(messages: DataFrame, fields: Sequence[tuple[str, str]] = RESULT_
     """The messages unchanged, plus the ``status`` their decoding would get."""
     text = value_text("value")
     parsed = decode_json(text, fields, corrupt=True)
-    status = message_status(F.col("value"), text, member_names(text), parsed.getField(CORRUPT))
+    mistyped = parsed.getField(CORRUPT).isNotNull() | _any(list(non_text_members(text, fields).values()))
+    status = message_status(F.col("value"), text, member_names(text), mistyped)
     return messages.withColumn("status", status)
 
 

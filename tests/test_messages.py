@@ -74,13 +74,22 @@ def test_statuses_on_made_up_values(spark):
         b"[1, 2]",
         b"",
         None,
+        b'{"sport": 5, "athlete_id": 7}',
+        b'{"sport": {"a": 1}, "medal": null}',
+        b'{"sport": "Judo", "sport": "Swim"}',
     ]
     df = spark.createDataFrame(
         [(i, None if v is None else bytearray(v)) for i, v in enumerate(values)], "offset bigint, value binary"
     ).withColumn("partition", F.lit(0)).withColumn("key", F.lit(None).cast("binary"))
     got = {r.offset: r for r in decode_messages(df).collect()}
     statuses = [got[i].status for i in range(len(values))]
-    assert statuses == ["ok", "mistyped", "mistyped", "mistyped", "ok", "bad_utf8", "malformed", "malformed", "empty", "empty"]
+    assert statuses == [
+        "ok", "mistyped", "mistyped", "mistyped", "ok", "bad_utf8", "malformed", "malformed", "empty", "empty",
+        "mistyped", "mistyped", "ok",
+    ]
+    assert got[10].sport is None and got[10].athlete_id == 7
+    assert got[11].sport is None and got[11].medal is None
+    assert got[12].sport == "Swim"
     assert got[1].athlete_id is None and got[1].sport == "Judo"
     assert got[5].athlete == "Bad � byte" and got[5].athlete_id == 7
 
