@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.sources.topics import Topic
+from podium.streaming.running import DEFAULT_STATE_PARTITIONS, shuffle_partitions
 
 RATE_COLUMNS = ["partition", "minute_start", "messages", "value_bytes"]
 
@@ -47,22 +48,26 @@ def rate_per_minute(
     output: str,
     checkpoint: str,
     lateness: str = "2 hours",
+    state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
 ) -> DataFrame:
     """Run the windowed count over everything available, then return all minutes.
 
     ``output`` receives each closed minute once (append mode).  The returned
-    frame adds the minutes still open when the run ended.
+    frame adds the minutes still open when the run ended.  Window state holds
+    only the minutes within the lateness per partition, so a fixed number of
+    state partitions suffices.
     """
     stream = topic.read_stream(spark).withWatermark("timestamp", lateness)
-    query = (
+    writer = (
         minute_rates(stream)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    with shuffle_partitions(spark, state_partitions):
+        query = writer.start()
     query.awaitTermination()
     closed = spark.read.schema("partition int, minute_start timestamp, messages bigint, value_bytes bigint").parquet(
         output
