@@ -37,23 +37,36 @@ MEANS_FIELDS: tuple[tuple[str, str], ...] = (
 DEFAULT_STATE_PARTITIONS = 32
 
 
+# State store that keeps state in RocksDB on local disk, with changelog
+# checkpoints, instead of in the executor heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextlib.contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Use ``partitions`` for queries started inside the block, then restore the setting.
+def session_settings(spark: SparkSession, settings: dict[str, str | None]) -> Iterator[None]:
+    """Apply ``settings`` (None values are skipped) inside the block, then restore them.
 
-    A streaming query captures the setting when it first starts and keeps it
-    in its checkpoint, so this only matters for the start.
+    A streaming query captures its shuffle partitions and state store when it
+    first starts and keeps them in its checkpoint, so these only matter for
+    the start.
     """
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    applied = {k: v for k, v in settings.items() if v is not None}
+    previous = {k: spark.conf.get(k, None) for k in applied}
+    for key, value in applied.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession, partitions: int | None):
+    """Use ``partitions`` for queries started inside the block, then restore the setting."""
+    return session_settings(spark, {"spark.sql.shuffle.partitions": None if partitions is None else str(partitions)})
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, spark: SparkSession, state_partitions: int | None = None) -> StreamingQuery:
@@ -101,16 +114,22 @@ def start_running_means(
     state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     trigger: dict | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Start the running-means query from the topic's earliest offset.
 
     With the default trigger the query processes everything available and
     stops (``availableNow``); pass ``trigger`` (for example
-    ``{"processingTime": "10 seconds"}``) to keep it running.
+    ``{"processingTime": "10 seconds"}``) to keep it running.  With
+    ``dedupe`` the remembered messages grow with the topic, so their state is
+    kept in RocksDB unless ``state_store`` names another provider.
     """
     messages = topic.read_stream(spark, max_per_trigger=max_per_trigger)
     facts = message_facts(messages, dedupe=dedupe)
-    return start_means_query(spark, facts, dim, sinks, checkpoint, spec, state_partitions, broadcast_rows, trigger)
+    provider = state_store or (ROCKSDB_STATE_STORE if dedupe else None)
+    return start_means_query(
+        spark, facts, dim, sinks, checkpoint, spec, state_partitions, broadcast_rows, trigger, provider
+    )
 
 
 def start_means_query(
@@ -123,6 +142,7 @@ def start_means_query(
     state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     trigger: dict | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Start running means over any stream of fact rows, writing updates to ``sinks``."""
     means = running_means(facts, dim, spec, broadcast_rows)
@@ -132,7 +152,11 @@ def start_means_query(
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )
-    with shuffle_partitions(spark, state_partitions):
+    settings = {
+        "spark.sql.shuffle.partitions": None if state_partitions is None else str(state_partitions),
+        "spark.sql.streaming.stateStore.providerClass": state_store,
+    }
+    with session_settings(spark, settings):
         return writer.start()
 
 
