@@ -29,7 +29,6 @@ from podium.sources.landing import (
     bronze_schema,
     check_headers,
     read_landed_table,
-    require_conforming,
 )
 from podium.sources.tables import overwrite_parquet
 from podium.spec import BATCH_SPEC, MeansSpec
@@ -76,36 +75,41 @@ def to_gold(spark: SparkSession, lake: str, spec: MeansSpec = BATCH_SPEC) -> Dat
     return spark.read.parquet(f"{lake}/gold/avg_stats")
 
 
-def landed_files(spark: SparkSession, lake: str, table: str) -> DataFrame:
-    """The landed files of ``table`` as Spark's binaryFile rows."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(f"{lake}/landing/{table}/")
-
-
-def tables_with_files(spark: SparkSession, lake: str, tables: Sequence[str] = LAKE_TABLES) -> list[str]:
-    """The tables that have at least one landed file."""
-    present = []
-    for table in tables:
-        try:
-            if landed_files(spark, lake, table).select("path").limit(1).count() > 0:
-                present.append(table)
-        except AnalysisException:
-            pass
-    return present
-
-
 def check_landing(
     spark: SparkSession, lake: str, tables: Sequence[str] = LAKE_TABLES, require_all: bool = True
 ) -> list[str]:
-    """Check every landed header; with ``require_all``, also fail when a table has no landed file.
+    """Check the header of every landed file in one pass; returns the tables that have files.
 
-    Returns the tables that have files.
+    Fails when a header is wrong, and with ``require_all`` also when a table
+    has no landed file.  Only file heads are read, and only one summary row
+    per table reaches the driver.
     """
-    present = tables_with_files(spark, lake, tables)
-    missing = [t for t in tables if t not in present]
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.csv")
+            .option("recursiveFileLookup", "true")
+            .load(f"{lake}/landing/")
+        )
+        summary = (
+            check_headers(files)
+            .groupBy("table")
+            .agg(
+                F.count(F.lit(1)).alias("files"),
+                F.min(F.when(~F.col("header_ok"), F.col("path"))).alias("bad_path"),
+            )
+            .collect()
+        )
+    except AnalysisException:
+        summary = []
+    by_table = {row["table"]: row for row in summary}
+    bad = [row["bad_path"] for row in summary if row["bad_path"] is not None]
+    if bad:
+        raise ValueError("landed files with a wrong header: " + ", ".join(sorted(bad)))
+    present = [t for t in tables if t in by_table]
+    missing = [t for t in tables if t not in by_table]
     if require_all and missing:
         raise FileNotFoundError(f"no landed file for {', '.join(missing)} under {lake}/landing")
-    for table in present:
-        require_conforming(check_headers(landed_files(spark, lake, table)))
     return present
 
 
