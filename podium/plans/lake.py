@@ -82,7 +82,7 @@ def check_landing(
 
     Fails when a header is wrong, and with ``require_all`` also when a table
     has no landed file.  Only file heads are read, and only one summary row
-    per table reaches the driver.
+    per table reaches the Spark driver.
     """
     try:
         files = (

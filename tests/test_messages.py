@@ -15,7 +15,7 @@ INT_LIMITS = {"int": 2**31, "bigint": 2**63}
 
 
 def python_decode(value, fields=RESULT_FIELDS):
-    """Reference decoding of one message value: (fields, status)."""
+    """Plain-Python decoding of one message value: (fields, status)."""
     names = [n for n, _ in fields]
     if value is None or len(value) == 0:
         return [None] * len(names), "empty"
