@@ -261,3 +261,25 @@ def test_rates_per_minute(spark, sf):
     """
     got = stream_jobs.message_rate_per_minute(spark, sf).collect()
     assert same_rows(got, duck_rows(sf, sql))
+
+
+def test_backfill_checkpoint_resumes_with_seeded_state(spark, tmp_path):
+    import os
+
+    from podium.plans.topic_jobs import backfill_means
+    from podium.streaming.running import current_means
+
+    tables = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    messages = spark.read.parquet(f"{tables}/result_messages.parquet")
+    bio = spark.read.parquet(f"{tables}/athlete_bio.parquet")
+    topic = Topic("athlete_event_results", path=str(tmp_path / "topic"))
+    topic.publish(messages.where("partition = 0"))
+    checkpoint = str(tmp_path / "ck")
+    first = backfill_means(spark, topic, bio, str(tmp_path / "results"), checkpoint)
+    rows = messages.collect()
+    assert_means(first.collect(), expected_means(spark, tables, messages=[m for m in rows if m.partition == 0]))
+    topic.publish(messages.where("partition = 1"))
+    later = BatchTableSink(str(tmp_path / "later"))
+    start_running_means(spark, topic, bio, [later], checkpoint).awaitTermination()
+    combined = BatchTableSink(checkpoint + "-changelog").read(spark).unionByName(later.read(spark))
+    assert_means(current_means(combined).collect(), expected_means(spark, tables, messages=rows))
