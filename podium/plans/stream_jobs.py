@@ -9,6 +9,7 @@ is read back from the job's own sinks.
 from __future__ import annotations
 
 import dataclasses
+import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,17 @@ def segmented_copy(spark: SparkSession, source: Topic, work: str, records_per_se
     return topic
 
 
+def in_batches(spark: SparkSession, source: Topic, work: str, batches: int = 8) -> tuple[Topic, int]:
+    """A segmented copy of ``source`` and the per-batch cap that reads it in about ``batches`` micro-batches.
+
+    The cap follows the topic's size, so the number of micro-batches stays
+    the same at any scale.
+    """
+    records = source.read(spark).count()
+    cap = max(1, math.ceil(records / batches))
+    return segmented_copy(spark, source, work, cap), cap
+
+
 class MeansRun:
     """The sinks and checkpoint of one running-means job under a work folder."""
 
@@ -110,10 +122,10 @@ def stream_means_capped_intake(spark: SparkSession, tables: str, cap: int = 50)
     return run.table_means().select(*MEANS_COLUMNS)
 
 
-def stream_means_restart(spark: SparkSession, tables: str, segment: int = 1000) -> DataFrame:
+def stream_means_restart(spark: SparkSession, tables: str) -> DataFrame:
     """Running means stopped after the first micro-batch and resumed from the checkpoint."""
     run = MeansRun(spark, "stream-means-restart")
-    topic = segmented_copy(spark, input_topic(tables), run.work, segment)
+    topic, segment = in_batches(spark, input_topic(tables), run.work)
     dim = read_table(spark, tables, "athlete_bio")
     first = run.start(topic, dim, max_per_trigger=segment, trigger={"processingTime": "0 seconds"})
     while first.isActive and not any(p.get("numInputRows", 0) > 0 for p in first.recentProgress):
@@ -144,8 +156,8 @@ def stream_means_file_sink(spark: SparkSession, tables: str) -> DataFrame:
 def stream_means_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """Every revision of every group: one row per group per micro-batch that touched it."""
     run = MeansRun(spark, "stream-means-changelog")
-    topic = segmented_copy(spark, input_topic(tables), run.work, 1000)
-    run.start(topic, read_table(spark, tables, "athlete_bio"), max_per_trigger=1000).awaitTermination()
+    topic, cap = in_batches(spark, input_topic(tables), run.work)
+    run.start(topic, read_table(spark, tables, "athlete_bio"), max_per_trigger=cap).awaitTermination()
     return run.table.read(spark).select(*MEANS_COLUMNS, "batch_id")
 
 
