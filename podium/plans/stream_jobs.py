@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import dataclasses
 import math
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,9 +127,13 @@ def stream_means_restart(spark: SparkSession, tables: str) -> DataFrame:
     topic, segment = in_batches(spark, input_topic(tables), run.work)
     dim = read_table(spark, tables, "athlete_bio")
     first = run.start(topic, dim, max_per_trigger=segment, trigger={"processingTime": "0 seconds"})
-    while first.isActive and not any(p.get("numInputRows", 0) > 0 for p in first.recentProgress):
-        time.sleep(0.2)
+    while not first.awaitTermination(0.2):
+        progress = first.recentProgress
+        if any(p.get("numInputRows", 0) > 0 for p in progress) or (progress and not first.status["isDataAvailable"]):
+            break
     first.stop()
+    if first.exception() is not None:
+        raise first.exception()
     second = run.start(topic, dim, max_per_trigger=segment)
     second.awaitTermination()
     return run.table_means().select(*MEANS_COLUMNS)
