@@ -35,6 +35,10 @@ from podium.streaming.sinks import BatchTableSink, ConsoleSink, FanOut, TopicSin
 INPUT_TOPIC = "athlete_event_results"
 OUTPUT_TOPIC = "aggregated_results"
 MEANS_COLUMNS = STREAM_SPEC.output_columns()
+MEANS_SCHEMA = (
+    "sport string, medal string, sex string, country_noc string, "
+    "avg_height double, avg_weight double, calculation_time timestamp"
+)
 
 
 def input_topic(tables: str) -> Topic:
@@ -72,7 +76,7 @@ class MeansRun:
         self.spark = spark
         self.work = new_work_folder(spark, name)
         self.output = Topic(OUTPUT_TOPIC, path=f"{self.work}/topics/{OUTPUT_TOPIC}")
-        self.table = BatchTableSink(f"{self.work}/db/results")
+        self.table = BatchTableSink(f"{self.work}/db/results", schema=MEANS_SCHEMA)
         self.checkpoint = f"{self.work}/_checkpoints/means"
 
     def sinks(self) -> list:

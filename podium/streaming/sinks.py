@@ -13,6 +13,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +26,26 @@ class BatchTableSink:
     """A Parquet table with one ``batch_id=<n>`` folder per micro-batch.
 
     Writing a batch overwrites its own folder, so a retried or replayed batch
-    replaces its earlier attempt instead of adding rows.
+    replaces its earlier attempt instead of adding rows.  With ``schema`` (the
+    batch columns, without ``batch_id``) reading a table that no batch has
+    written yet gives an empty frame instead of failing.
     """
 
     path: str
     name: str = "table"
+    schema: str | None = None
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        try:
+            table = spark.read.parquet(self.path)
+        except AnalysisException:
+            if self.schema is None:
+                raise
+            return spark.createDataFrame([], f"{self.schema}, batch_id bigint")
+        return table.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 @dataclass

@@ -283,3 +283,16 @@ def test_backfill_checkpoint_resumes_with_seeded_state(spark, tmp_path):
     start_running_means(spark, topic, bio, [later], checkpoint).awaitTermination()
     combined = BatchTableSink(checkpoint + "-changelog").read(spark).unionByName(later.read(spark))
     assert_means(current_means(combined).collect(), expected_means(spark, tables, messages=rows))
+
+
+def test_empty_topic_gives_empty_means(spark, sf, tmp_path):
+    from podium.plans.stream_jobs import MEANS_COLUMNS, MeansRun
+
+    empty = spark.read.parquet(f"{sf}/result_messages.parquet").limit(0)
+    topic = Topic("athlete_event_results", path=str(tmp_path / "topic"))
+    topic.publish(empty)
+    run = MeansRun(spark, "empty")
+    run.start(topic, spark.read.parquet(f"{sf}/athlete_bio.parquet")).awaitTermination()
+    out = run.table_means().select(*MEANS_COLUMNS)
+    assert out.count() == 0
+    assert out.columns == MEANS_COLUMNS
