@@ -64,15 +64,22 @@ class TopicSink:
 
 @dataclass
 class JdbcSink:
-    """Rows appended to a database table, which is created when missing."""
+    """Rows appended to a database table, which is created when missing.
+
+    With ``with_batch_id`` each row also carries its micro-batch id, so a
+    reader can take the latest revision of each group even if a retried
+    batch was appended twice.
+    """
 
     url: str
     table: str
     properties: dict[str, str] = field(default_factory=dict)
     name: str = "jdbc"
+    with_batch_id: bool = False
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        append_jdbc(batch, self.url, self.table, self.properties)
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) if self.with_batch_id else batch
+        append_jdbc(rows, self.url, self.table, self.properties)
 
 
 @dataclass

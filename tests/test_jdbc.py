@@ -49,3 +49,24 @@ def test_jdbc_sink_in_fan_out(spark):
     FanOut([sink])(batch, 0)
     FanOut([sink])(batch, 1)
     assert scan_jdbc(spark, url, "updates", PROPS).count() == 2
+
+
+def test_running_means_into_a_database_table(spark, tmp_path):
+    import os
+
+    from podium.plans.stream_jobs import input_topic
+    from podium.sources.topics import Topic
+    from podium.streaming.running import current_means, start_running_means
+    from podium.streaming.sinks import TopicSink
+    from tests.test_streaming import assert_means, expected_means
+
+    tables = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    url = derby_url()
+    sinks = [
+        TopicSink(Topic("aggregated_results", path=str(tmp_path / "topic"))),
+        JdbcSink(url, "results", dict(PROPS), with_batch_id=True),
+    ]
+    bio = spark.read.parquet(f"{tables}/athlete_bio.parquet")
+    start_running_means(spark, input_topic(tables), bio, sinks, str(tmp_path / "ck")).awaitTermination()
+    stored = scan_jdbc(spark, url, "results", PROPS)
+    assert_means(current_means(stored).collect(), expected_means(spark, tables))
