@@ -72,14 +72,14 @@ def member_names(text: Column) -> Column:
     return F.json_object_keys(text)
 
 
-def non_text_members(text: Column, fields: Sequence[tuple[str, str]]) -> dict[str, Column]:
+def non_text_members(record: Column, fields: Sequence[tuple[str, str]]) -> dict[str, Column]:
     """For each text field: true when its member holds a JSON number, boolean, object or array.
 
-    ``from_json`` renders such members as text; their JSON type is read from
-    a VARIANT parse of the same record.  A missing member, a JSON null and a
-    record that does not parse give false.
+    ``record`` is the VARIANT parse of the message (``F.try_parse_json``).
+    ``from_json`` renders such members as text, so their JSON type is read
+    from the VARIANT.  A missing member, a JSON null and a record that does
+    not parse give false.
     """
-    record = F.try_parse_json(text)
     flags = {}
     for name, kind in fields:
         if kind != "string":
@@ -89,12 +89,24 @@ def non_text_members(text: Column, fields: Sequence[tuple[str, str]]) -> dict[st
     return flags
 
 
-def message_status(value: Column, text: Column, names: Column, mistyped: Column) -> Column:
+def is_json_object(text: Column, record: Column) -> Column:
+    """True when the text is one JSON object.
+
+    The VARIANT parse answers this for almost every record; only a record it
+    rejects (an object with a repeated member name) is checked again with
+    ``json_object_keys``.
+    """
+    return F.when(record.isNotNull(), F.schema_of_variant(record).startswith("OBJECT")).otherwise(
+        member_names(text).isNotNull()
+    )
+
+
+def message_status(value: Column, readable: Column, mistyped: Column) -> Column:
     """'empty', 'bad_utf8', 'malformed', 'mistyped' or 'ok', the first that applies."""
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(value.cast("string")), F.lit("bad_utf8"))
-        .when(names.isNull(), F.lit("malformed"))
+        .when(~readable, F.lit("malformed"))
         .when(mistyped, F.lit("mistyped"))
         .otherwise(F.lit("ok"))
     )
@@ -126,27 +138,33 @@ def decode_messages(
     ).select(
         "*",
         decode_json(F.col("_text"), fields, corrupt=True).alias("_parsed"),
-        member_names(F.col("_text")).alias("_names"),
+        F.try_parse_json(F.col("_text")).alias("_record"),
+    )
+    flags = non_text_members(F.col("_record"), fields)
+    staged = staged.select(
+        "*",
+        F.coalesce(is_json_object(F.col("_text"), F.col("_record")), F.lit(False)).alias("_readable"),
+        *[flag.alias(f"_non_text_{name}") for name, flag in flags.items()],
     )
-    flags = non_text_members(F.col("_text"), fields)
-    staged = staged.select("*", *[flag.alias(f"_non_text_{name}") for name, flag in flags.items()])
-    readable = F.col("_names").isNotNull()
+    readable = F.col("_readable")
     out = [F.col(c) for c in keep] + [F.col("key")]
     for name, _ in fields:
         usable = readable & ~F.col(f"_non_text_{name}") if name in flags else readable
         out.append(F.when(usable, F.col("_parsed").getField(name)).alias(name))
     if with_status:
         mistyped = F.col("_parsed").getField(CORRUPT).isNotNull() | _any([F.col(f"_non_text_{n}") for n in flags])
-        out.append(message_status(F.col("_value"), F.col("_text"), F.col("_names"), mistyped).alias("status"))
+        out.append(message_status(F.col("_value"), readable, mistyped).alias("status"))
     return staged.select(*out)
 
 
 def with_status(messages: DataFrame, fields: Sequence[tuple[str, str]] = RESULT_FIELDS) -> DataFrame:
     """The messages unchanged, plus the ``status`` their decoding would get."""
     text = value_text("value")
+    record = F.try_parse_json(text)
     parsed = decode_json(text, fields, corrupt=True)
-    mistyped = parsed.getField(CORRUPT).isNotNull() | _any(list(non_text_members(text, fields).values()))
-    status = message_status(F.col("value"), text, member_names(text), mistyped)
+    mistyped = parsed.getField(CORRUPT).isNotNull() | _any(list(non_text_members(record, fields).values()))
+    readable = F.coalesce(is_json_object(text, record), F.lit(False))
+    status = message_status(F.col("value"), readable, mistyped)
     return messages.withColumn("status", status)
 
 
