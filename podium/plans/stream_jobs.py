@@ -206,6 +206,9 @@ def events_running_means(spark: SparkSession, tables: str) -> DataFrame:
     return latest_per_group(table.read(spark), ["event_type"], "batch_id").select("event_type", "events", "avg_value")
 
 
+EVENTS_RUNNING_MEANS_SQL = "SELECT event_type, count(*) AS events, avg(value) AS avg_value FROM events GROUP BY 1"
+
+
 def tail_aggregate_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Every update message with its seven fields as text, printed per micro-batch and kept."""
     work = new_work_folder(spark, "tail")
@@ -253,3 +256,10 @@ def message_rate_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     work = new_work_folder(spark, "rates")
     rates = rate_per_minute(spark, input_topic(tables), f"{work}/rates", f"{work}/_checkpoints/rates")
     return rates.select(*RATE_COLUMNS)
+
+
+MESSAGE_RATE_PER_MINUTE_SQL = """
+SELECT partition, time_bucket(INTERVAL 1 MINUTE, timestamp::TIMESTAMP) AS minute_start,
+       count(*) AS messages, sum(coalesce(octet_length(value), 0)) AS value_bytes
+FROM result_messages GROUP BY 1, 2
+"""

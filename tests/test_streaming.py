@@ -218,7 +218,7 @@ def test_enrich_stream_pairs(spark, sf):
 def test_events_running_means(spark, sf):
     from tests.conftest import duck_rows, same_rows
 
-    sql = "SELECT event_type, count(*), avg(value) FROM events GROUP BY 1"
+    sql = stream_jobs.EVENTS_RUNNING_MEANS_SQL
     assert same_rows(stream_jobs.events_running_means(spark, sf).collect(), duck_rows(sf, sql))
 
 
@@ -254,11 +254,7 @@ def test_quarantine_holds_every_damaged_message(spark, sf):
 def test_rates_per_minute(spark, sf):
     from tests.conftest import duck_rows, same_rows
 
-    sql = """
-    SELECT partition, time_bucket(INTERVAL 1 MINUTE, timestamp::TIMESTAMP) AS minute_start,
-           count(*), sum(coalesce(octet_length(value), 0))
-    FROM result_messages GROUP BY 1, 2
-    """
+    sql = stream_jobs.MESSAGE_RATE_PER_MINUTE_SQL
     got = stream_jobs.message_rate_per_minute(spark, sf).collect()
     assert same_rows(got, duck_rows(sf, sql))
 
