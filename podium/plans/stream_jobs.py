@@ -117,10 +117,15 @@ def stream_means_deduplicated(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_means_capped_intake(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
-    """Running means admitting at most ``cap`` messages per micro-batch."""
+    """Running means admitting at most ``cap`` messages per micro-batch.
+
+    A micro-batch touches at most ``cap`` groups and the state holds one row
+    per group, so two state partitions serve this stream at any input size;
+    fewer state tasks per micro-batch keep the many small batches cheap.
+    """
     run = MeansRun(spark, "stream-means-capped")
     topic = segmented_copy(spark, input_topic(tables), run.work, cap)
-    query = run.start(topic, read_table(spark, tables, "athlete_bio"), max_per_trigger=cap, state_partitions=8)
+    query = run.start(topic, read_table(spark, tables, "athlete_bio"), max_per_trigger=cap, state_partitions=2)
     query.awaitTermination()
     return run.table_means().select(*MEANS_COLUMNS)
 
