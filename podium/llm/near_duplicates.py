@@ -34,6 +34,12 @@ from podium.sources.storage import ship_package
 #: 24 bands of 4 slots find a pair with similarity 0.8 but for 3 in a million.
 BANDS, ROWS = 24, 4
 SLOTS = BANDS * ROWS
+#: Rounds in which each class is compared with one other before all that is left is.
+STAR_ROUNDS = 2
+#: A set's outline: every shingle flips one of so many bits.  Two outlines differ at most in
+#: as many bits as there are shingles in one set only, so no similar pair is ever ruled out.
+OUTLINE_BITS = 1024
+OUTLINE = [f"outline{k}" for k in range(OUTLINE_BITS // 64)]
 FRACTION = 25  # bits of the random fraction; the step is kept above them
 
 
@@ -76,7 +82,10 @@ def _signatures(size: int):
                 digests = [np.zeros(n, np.uint64), np.zeros(n, np.uint64)]
                 for k, digest in enumerate(digests):
                     np.add.at(digest, rows, mix(hashes + np.uint64(k + 1)))
-                slots = super_minhash(rows, hashes, n).reshape(n, BANDS, ROWS).astype(np.uint64)
+                slots = super_minhash(rows, hashes, n).astype(np.uint64)
+                flips = np.bincount(rows * OUTLINE_BITS + (mix(hashes) % np.uint64(OUTLINE_BITS)).astype(np.int64), minlength=n * OUTLINE_BITS)
+                outline = np.packbits((flips & 1).astype(bool).reshape(n, -1), axis=1).view(np.int64)
+                slots = slots.reshape(n, BANDS, ROWS)
                 bands = np.zeros((n, BANDS), np.uint64)
                 for k in range(ROWS):
                     bands = mix(bands + slots[:, :, k] + np.uint64(k + 1))
@@ -89,8 +98,9 @@ def _signatures(size: int):
                             pa.array(np.arange(n + 1, dtype=np.int32) * BANDS),
                             pa.array(bands.reshape(-1).view(np.int64)),
                         ),
+                        *map(pa.array, outline.T.copy()),
                     ],
-                    names=["doc_id", "n_shingles", "digest", "digest2", "bands"],
+                    names=["doc_id", "n_shingles", "digest", "digest2", "bands", *OUTLINE],
                 )
 
     return run
@@ -130,11 +140,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
     signed = saved(
         docs.mapInArrow(
             _signatures(shingle_words),
-            "doc_id %s, n_shingles long, digest long, digest2 long, bands array<long>"
-            % docs.schema["doc_id"].dataType.simpleString(),
+            f"doc_id {kind}, n_shingles long, digest long, digest2 long, bands array<long>, "
+            + ", ".join(f"{k} long" for k in OUTLINE),
         ),
         "signatures",
     )
@@ -150,14 +161,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     heads = linkable.join(classes, ["digest", "digest2", "n_shingles"]).where("doc_id = class_id")
     banded = heads.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    shared = saved(
-        banded.groupBy("band", "key")
-        .agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
-        .where("centre < last")
-        .drop("last"),
-        "shared-bands",
-    )
-    members = saved(banded.join(shared, ["band", "key"]), "band-members")
+    shared = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = banded.join(saved(shared.drop("size"), "shared-bands"), ["band", "key"])
+    members = saved(members.join(heads.select("doc_id", "n_shingles", *OUTLINE), "doc_id"), "band-members")
 
     texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = saved(texts, "candidate-texts")
@@ -168,38 +174,43 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
         return both.mapInArrow(_similar(shingle_words, percent), both.select("a", "b").schema)
 
-    # Each class against the centre it shares most bands with, which most groups need only.
-    stars = (
-        members.where("doc_id <> centre")
-        .groupBy(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
-        .agg(F.count(F.lit(1)).alias("bands"))
-        .groupBy("a")
-        .agg(F.max_by("b", F.struct("bands", -F.col("b"))).alias("b"))
-    )
-    copy_links = copies.where("doc_id <> class_id").select(
-        F.col("doc_id").alias("a"), F.col("class_id").alias("b")
-    )
-    links = saved(confirmed(stars), "links")
-    groups = saved(components(links), "groups")
-
-    # What is still apart though it shares a band: all such pairs, once each.
-    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    split = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = saved(
-        placed.join(saved(split.where("low < high").select("band", "key"), "split-bands"), ["band", "key"]),
-        "apart",
-    )
-    other = placed.select("band", "key", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    apart = (
-        placed.withColumnRenamed("doc_id", "a")
-        .join(other, ["band", "key"])
-        .where("a > b AND component <> other")
-        .select("a", "b")
-        .distinct()
+    def apart(groups: DataFrame | None) -> DataFrame:
+        """The members, with their groups, of bands that hold more than one group."""
+        if groups is None:
+            return members.withColumn("component", F.col("doc_id"))
+        placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+        split = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        split = saved(split.where("low < high").select("band", "key"), "split-bands")
+        return saved(placed.join(split, ["band", "key"]), "apart")
+
+    differing = sum(F.bit_count(F.col(f"a.{k}").bitwiseXOR(F.col(f"b.{k}"))) for k in OUTLINE)
+    similar = (
+        (F.col("a.band") == F.col("b.band"))
+        & (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (differing * (100 + percent) <= (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - percent))
     )
-    links = links.unionByName(confirmed(apart)).unionByName(copy_links)
+    pair = [F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")]
+
+    # In each round a class is compared with one member of each of its bands, the most similar
+    # of these.  That joins large groups with work in proportion to their size.
+    links = groups = None
+    for step in range(STAR_ROUNDS):
+        left = apart(groups)
+        centre = F.max_by(F.struct("doc_id", "component", "n_shingles", *OUTLINE), F.xxhash64(F.lit(step), "band", "doc_id"))
+        centres = saved(left.groupBy("band", "key").agg(centre.alias("b")).select("band", "key", "b.*"), "centres")
+        stars = left.alias("a").join(centres.alias("b"), similar).select(*pair, differing.alias("bits"))
+        stars = stars.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
+        found = saved(confirmed(stars), "links")
+        links = found if links is None else links.unionByName(found)
+        groups = saved(components(links), "groups")
+
+    # What is still apart then: all pairs whose outlines allow it.
+    left = apart(groups)
+    pairs = left.alias("a").join(left.alias("b"), similar & (F.col("a.doc_id") > F.col("b.doc_id")))
+    copy_links = copies.where("doc_id <> class_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
+    links = links.unionByName(confirmed(pairs.select(*pair).distinct())).unionByName(copy_links)
     groups = saved(components(links), "groups")
     return (
         signed.select("doc_id", "n_shingles")

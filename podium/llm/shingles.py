@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 #: Text bytes handled at once; bounds a task's memory whatever the batch size.
 SLICE_BYTES = 4 << 20
 #: Rows handled at once; a row number fits in the upper bits of a sort key.
-SLICE_ROWS, ROW_BITS = 1 << 15, np.uint64(16)
+SLICE_ROWS, ROW_BITS = 1 << 13, np.uint64(16)
 
 _random = np.random.default_rng(20240501)
 BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
