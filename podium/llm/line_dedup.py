@@ -88,38 +88,31 @@ def drop_repeated_lines(
 
     Returns the input with the new text and with n_lines (before dropping) and
     n_dropped, which replace input columns of these names.  A null or empty text
-    counts as one empty line and becomes an empty text.  Every row counts as a
-    document of its own; rows that repeat the largest doc_id all keep the line,
-    and a null doc_id comes before all others.
+    counts as one empty line and becomes an empty text.  Rows that repeat both
+    doc_id and text count as one document, other rows as one each; all rows with
+    the largest doc_id keep the line, and a null doc_id comes before all others.
     """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc")
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    keys = F.filter(F.transform(lines, line_key), lambda key: F.char_length(key) >= min_chars)
-    held = docs.select(doc, F.explode(F.array_distinct(keys)).alias("key"))
+    # A row is found again by its id and text, so only hashes and line numbers are kept and shuffled.
+    row = [doc, F.xxhash64("text").alias("text_hash")]
+    placed = docs.select(*row, F.posexplode(F.transform(lines, line_key)).alias("line_no", "key"))
+    placed = placed.where(F.char_length("key") >= min_chars)
+    placed = saved(placed.select("doc", "text_hash", "line_no", *_hashes(F.col("key"))), "long-lines")
 
-    # One pass over the texts gives the line counts of every batch.
     cuts = docs.select(doc).agg(F.percentile_approx("doc", [k / batches for k in range(1, batches + 1)]))
     cuts = sorted(set(cuts.first()[0] or []), reverse=True)[1:]
     batch = sum((F.when(F.col("doc") <= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    counts = saved(
-        held.groupBy(batch.alias("batch"), *_hashes(F.col("key"))).agg(
-            F.count(F.lit(1)).alias("n_docs"), F.max("doc").alias("last_doc")
-        ),
-        "line-counts",
-    )
+    held = placed.select(batch.alias("batch"), "doc", "text_hash", *HASH).distinct()
+    counts = held.groupBy("batch", *HASH).agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc").alias("last_doc"))
+    counts = saved(counts, "line-counts")
     runs = LineRuns(min_docs)
     for k in range(len(cuts) + 1):
         runs.add(counts.where(F.col("batch") == k).drop("batch"))
     repeated = saved(runs.repeated(), "repeated-lines")
 
-    # A row is found again by its id and text, so only line numbers are shuffled here.
-    row = [doc, F.xxhash64("text").alias("text_hash")]
-    placed = docs.select(*row, F.posexplode(lines).alias("line_no", "line"))
-    placed = placed.select("doc", "text_hash", "line_no", line_key(F.col("line")).alias("key"))
-    placed = placed.where(F.char_length("key") >= min_chars)
     dropped = (
-        placed.select("doc", "text_hash", "line_no", *_hashes(F.col("key")))
-        .join(repeated, HASH)
+        placed.join(repeated, HASH)
         .where("doc <> last_doc")
         .groupBy("doc", "text_hash")
         .agg(F.collect_set("line_no").alias("dropped"))
