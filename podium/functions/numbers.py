@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal text with optional sign and exponent, padded by spaces only.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 # NaN and infinity in the spellings Spark reads, in any letter case.
-NON_FINITE_TEXT = r"^ *[+-]?([nN][aA][nN]|[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY]) *$"
+NON_FINITE_TEXT = r"^ *[+-]?([nN][aA][nN]|[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY]) *\z"
 
 
 def _as_column(c: Column | str) -> Column:

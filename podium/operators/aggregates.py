@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.text import quote_name
-from podium.operators.joins import bounded_broadcast, fits
+from podium.operators.joins import fits
 from podium.operators.transforms import validated_dimension
 from podium.spec import MeansSpec
 
 
+#: Tasks that share one athlete's facts in a streaming join without a broadcast.
+SPREAD = 16
+
+
 def group_means(df: DataFrame, keys: Sequence[str], measures: Sequence[str], prefix: str = "avg_") -> DataFrame:
     """Mean of each measure per key as ``avg_<measure>``; each mean skips its own NULLs.
 
@@ -49,7 +53,11 @@ def joined_means(facts: DataFrame, dim: DataFrame, spec: MeansSpec, broadcast_ro
     if broadcast_rows is not None and fits(d, broadcast_rows):
         joined = f.join(F.broadcast(d), key.eqNullSafe(d["_dim_key"]))
     else:
-        joined = f.join(d, key == d["_dim_key"])
+        # Facts of one athlete go to SPREAD tasks, each with a copy of the dimension's rows, since
+        # a stream's plan can't split a large partition while it runs.
+        f = f.withColumn("_part", F.floor(F.rand() * SPREAD).cast("int"))
+        d = d.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        joined = f.join(d, (f[quote_name(spec.join_key)] == d["_dim_key"]) & (F.col("_part") == F.col("_copy")))
     out = group_means(joined, spec.key_names(), [f"m_{m}" for m in spec.measures], prefix="")
     return out.select(
         *[F.col(quote_name(k)) for k in spec.key_names()],
@@ -57,7 +65,7 @@ def joined_means(facts: DataFrame, dim: DataFrame, spec: MeansSpec, broadcast_ro
     )
 
 
-def means_state(facts: DataFrame, dim: DataFrame, spec: MeansSpec, broadcast_rows: int | None = None) -> DataFrame:
+def means_state(facts: DataFrame, dim: DataFrame, spec: MeansSpec) -> DataFrame:
     """Per group: sum and count of each parsed measure over the joined result rows.
 
     Facts are first reduced to one row per (join key, fact-side group keys)
@@ -73,8 +81,6 @@ def means_state(facts: DataFrame, dim: DataFrame, spec: MeansSpec, broadcast_row
     fact_names = [spec.join_key] + [k.name for k in spec.keys if k.side == "fact"]
     counted = facts.select(fact_cols).groupBy(fact_names).agg(F.count(F.lit(1)).alias("n"))
     d = validated_dimension(dim, spec)
-    if broadcast_rows is not None:
-        d = bounded_broadcast(d, broadcast_rows)
     joined = counted.join(d, spec.join_key)
     aggs = []
     for m in spec.measures:
@@ -107,15 +113,13 @@ def means_from_state(state: DataFrame, spec: MeansSpec) -> DataFrame:
     )
 
 
-def pre_aggregated_means(
-    facts: DataFrame, dim: DataFrame, spec: MeansSpec, broadcast_rows: int | None = None
-) -> DataFrame:
+def pre_aggregated_means(facts: DataFrame, dim: DataFrame, spec: MeansSpec) -> DataFrame:
     """Per-result-row means, computed from counts of facts per join key (see ``means_state``).
 
     The result equals the mean over the un-aggregated joined rows; NaN and
     infinity propagate as they would in a plain mean.
     """
-    return means_from_state(means_state(facts, dim, spec, broadcast_rows), spec)
+    return means_from_state(means_state(facts, dim, spec), spec)
 
 
 def latest_per_group(df: DataFrame, keys: Sequence[str], order_by: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from podium.functions.text import quote_name
 from podium.operators.aggregates import means_from_state, means_state, merge_states, pre_aggregated_means
-from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from podium.operators.transforms import distinct_rows, normalize_text
 from podium.sources.landing import (
     FAITHFUL_CSV_OPTIONS,
@@ -47,11 +46,10 @@ def gold_rows(
     results: DataFrame,
     bio: DataFrame,
     spec: MeansSpec = BATCH_SPEC,
-    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     stamp: bool = True,
 ) -> DataFrame:
     """Mean height and weight per result row, by the spec's groups, stamped with the run time."""
-    means = pre_aggregated_means(results, bio, spec, broadcast_rows)
+    means = pre_aggregated_means(results, bio, spec)
     cols = spec.key_names() + [f"avg_{m}" for m in spec.measures]
     out = means.select(*[quote_name(c) for c in cols])
     return out.withColumn(spec.stamp, F.current_timestamp()) if stamp else out
@@ -162,7 +160,7 @@ def _merge_batch(spark: SparkSession, lake: str, table: str, normalize: bool):
                 # Only earlier rows whose whole-row hash occurs in this batch can
                 # repeat one of its rows; the hash set is bounded by the batch, so
                 # silver is filtered while scanned instead of shuffled in full.
-                hashes = bounded_broadcast(fresh.select(ROW_HASH).distinct(), DEFAULT_BROADCAST_ROWS)
+                hashes = fresh.select(ROW_HASH).distinct()
                 earlier = (
                     existing.where(F.col("batch_id") != batch_id)
                     .drop("batch_id")
@@ -255,11 +253,11 @@ def fold_gold(spark: SparkSession, lake: str, spec: MeansSpec = BATCH_SPEC) -> D
         old_results = silver_results.where(batch <= r_mark).drop("batch_id")
         new_bio = silver_bio.where((batch > b_mark) & (batch <= b_new)).drop("batch_id")
         all_bio = silver_bio.where(batch <= b_new).drop("batch_id")
-        parts = [means_state(new_results, all_bio, spec, DEFAULT_BROADCAST_ROWS)]
+        parts = [means_state(new_results, all_bio, spec)]
         if r_mark >= 0:
-            touched = bounded_broadcast(new_bio.select(spec.join_key).distinct(), DEFAULT_BROADCAST_ROWS)
+            touched = new_bio.select(spec.join_key).distinct()
             parts.append(
-                means_state(old_results.join(touched, spec.join_key, "left_semi"), new_bio, spec, DEFAULT_BROADCAST_ROWS)
+                means_state(old_results.join(touched, spec.join_key, "left_semi"), new_bio, spec)
             )
         if old is not None:
             parts.insert(0, old)

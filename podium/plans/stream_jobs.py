@@ -54,7 +54,7 @@ def update_topic(tables: str) -> Topic:
 def segmented_copy(spark: SparkSession, source: Topic, work: str, records_per_segment: int) -> Topic:
     """The same records in a folder topic with at most ``records_per_segment`` per segment file."""
     topic = Topic(source.name, path=f"{work}/topics/{source.name}")
-    topic.publish(source.read(spark).select(*RECORD_COLUMNS).repartition(8), records_per_segment=records_per_segment)
+    topic.publish(source.read(spark).select(*RECORD_COLUMNS).repartition("partition", F.floor(F.col("offset") / records_per_segment)), records_per_segment=records_per_segment)
     return topic
 
 
@@ -223,7 +223,9 @@ def tail_aggregate_topic(spark: SparkSession, tables: str) -> DataFrame:
     return table.read(spark).select(*[name for name, _ in text_fields])
 
 
-def _quarantine_batch(quarantine: BatchTableSink, clean: Topic):
+def quarantine_batch(quarantine: BatchTableSink, clean: BatchTableSink):
+    """Route a labelled micro-batch; a retried batch replaces its rows in both tables."""
+
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -231,7 +233,7 @@ def _quarantine_batch(quarantine: BatchTableSink, clean: Topic):
                 "partition", "offset", "key", "value", "timestamp", F.col("status").alias("reason")
             )
             quarantine.write(bad, batch_id)
-            clean.publish(batch.where(F.col("status") == "ok").select(*RECORD_COLUMNS))
+            clean.write(batch.where(F.col("status") == "ok").select(*RECORD_COLUMNS), batch_id)
         finally:
             batch.unpersist()
 
@@ -242,16 +244,18 @@ def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Input messages that do not decode cleanly, with raw bytes and reason; good ones pass on.
 
     Each micro-batch is labelled once; damaged messages are appended to the
-    quarantine table (one folder per batch, so a retried batch replaces its
-    attempt) and clean ones are published unchanged to a clean topic that
-    the running means can read.
+    quarantine table and clean ones go on unchanged to a clean topic, both with
+    one folder per batch, so a retried batch replaces its attempt.  The running
+    means then read the clean topic.
     """
     work = new_work_folder(spark, "quarantine")
     labelled = with_status(input_topic(tables).read_stream(spark), RESULT_FIELDS)
     quarantine = BatchTableSink(f"{work}/quarantine")
-    clean = Topic(INPUT_TOPIC, path=f"{work}/topics/{INPUT_TOPIC}-clean")
-    writer = labelled.writeStream.outputMode("append").foreachBatch(_quarantine_batch(quarantine, clean))
+    clean = BatchTableSink(f"{work}/topics/{INPUT_TOPIC}-clean")
+    writer = labelled.writeStream.outputMode("append").foreachBatch(quarantine_batch(quarantine, clean))
     run_to_end(writer, f"{work}/_checkpoints/quarantine", spark)
+    means = MeansRun(spark, "clean-means")
+    means.start(Topic(INPUT_TOPIC, path=clean.path), read_table(spark, tables, "athlete_bio")).awaitTermination()
     columns = ["partition", "offset", "key", "value", "timestamp", "reason"]
     return spark.read.parquet(quarantine.path).select(*columns)
 

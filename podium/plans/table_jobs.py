@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.numbers import is_decimal_text, is_finite, is_non_finite_text, parse_measure
-from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, enrich
+from podium.operators.joins import enrich
 from podium.operators.transforms import distinct_rows, filter_numeric, normalize_text, rename_columns
 from podium.sources.tables import read_table
 
@@ -103,7 +103,7 @@ def _bio_ids(spark: SparkSession, tables: str) -> DataFrame:
 def orphan_results(spark: SparkSession, tables: str) -> DataFrame:
     """Result rows whose athlete id is NULL or absent from athlete_bio, with the reason."""
     facts = read_table(spark, tables, FACT)
-    ids = bounded_broadcast(_bio_ids(spark, tables), DEFAULT_BROADCAST_ROWS)
+    ids = _bio_ids(spark, tables)
     orphans = facts.join(ids, "athlete_id", "left_anti")
     reason = F.when(F.col("athlete_id").isNull(), F.lit("no_athlete_id")).otherwise(F.lit("unknown_athlete"))
     return orphans.select(*FACT_COLUMNS, reason.alias("reason"))
@@ -163,7 +163,7 @@ GROUP BY athlete_id HAVING sum(copies) >= 2
 def _measure_classes(name: str):
     text = F.col(name)
     value = F.when(is_decimal_text(text), F.trim(text).try_cast("double"))
-    blank = text.rlike("^ *$")
+    blank = text.rlike(r"^ *\z")
     numeric = is_finite(value)
     non_finite = is_non_finite_text(text) | (value.isNotNull() & ~is_finite(value))
 
@@ -275,7 +275,7 @@ def approx_height_quantiles(spark: SparkSession, tables: str, accuracy: int = 10
     bio = distinct_rows(read_table(spark, tables, DIM)).select(
         "athlete_id", "sex", parse_measure("height", "double").alias("h")
     ).where(is_finite(F.col("h")))
-    joined = facts.join(bounded_broadcast(bio, DEFAULT_BROADCAST_ROWS), "athlete_id")
+    joined = facts.join(bio, "athlete_id")
     q = F.percentile_approx("h", [0.5, 0.9], accuracy)
     return (
         joined.groupBy("sport", "sex")
@@ -293,13 +293,18 @@ def medal_counts_by_country(spark: SparkSession, tables: str) -> DataFrame:
     Results are taken in their silver form (text lower-cased and trimmed,
     exact repeats removed), so 'Gold', 'GOLD' and ' Gold' are one medal.  An
     award is one (edition, country, contest, medal); team entrants share the
-    contest's result_id and so add one award.  A row without a result_id is
-    its own award.  Rows without one of the three medals are not counted.
+    contest's result_id and so add one award, while athletes who share a placing
+    in an individual event add one each.  A row without a result_id is its own award.  Rows without one of the three medals are not counted.
     """
     silver = distinct_rows(normalize_text(read_table(spark, tables, FACT)))
     medalled = silver.where(F.col("medal").isin(*MEDALS))
     whole_row = F.struct(*[F.col(c) for c in FACT_COLUMNS])
-    contest = F.struct(F.col("result_id"), F.when(F.col("result_id").isNull(), whole_row).alias("row"))
+    team = F.coalesce(F.col("isTeamSport").isin("true", "1"), F.lit(False))
+    contest = F.struct(
+        F.col("result_id"),
+        F.when(~team, F.coalesce(F.col("athlete_id").cast("string"), "athlete")).alias("entrant"),
+        F.when(F.col("result_id").isNull(), whole_row).alias("row"),
+    )
     awards = medalled.select("edition", "country_noc", "medal", contest.alias("contest")).distinct()
     counts = awards.groupBy("edition", "country_noc").agg(
         *[F.count(F.when(F.col("medal") == m, 1)).alias(m) for m in MEDALS], F.count(F.lit(1)).alias("total")
@@ -316,6 +321,8 @@ WITH silver AS (
   FROM athlete_event_results),
 awards AS (
   SELECT DISTINCT edition, country_noc, medal,
+         CASE WHEN coalesce(isTeamSport IN ('true', '1'), false) THEN NULL
+              ELSE coalesce(CAST(athlete_id AS VARCHAR), athlete) END AS entrant,
          CASE WHEN result_id IS NOT NULL THEN CAST(result_id AS VARCHAR)
               ELSE 'row:' || to_json(struct_pack(edition, edition_id, country_noc, sport, event, athlete,
                                                  athlete_id, pos, medal, isTeamSport)) END AS contest
@@ -327,3 +334,23 @@ SELECT edition, country_noc,
        count(*) AS total
 FROM awards GROUP BY 1, 2
 """
+
+
+def athlete_career_span(spark: SparkSession, tables: str) -> DataFrame:
+    """First and last edition, edition count and medal count per athlete, beside the bio country.
+
+    Both tables are taken in their silver form.  An athlete has a row for each
+    different bio country, or one without a country if the dimension lacks the
+    athlete.  Results are counted before the join, so bio versions raise no count.
+    """
+    results = distinct_rows(normalize_text(read_table(spark, tables, FACT)))
+    spans = results.where(F.col("athlete_id").isNotNull()).groupBy("athlete_id").agg(
+        F.min("edition").alias("first_edition"),
+        F.max("edition").alias("last_edition"),
+        F.count_distinct("edition").alias("editions"),
+        F.count(F.when(F.col("medal").isin(*MEDALS), 1)).alias("medals"),
+    )
+    bio = normalize_text(read_table(spark, tables, DIM)).select("athlete_id", F.col("country_noc").alias("bio_country_noc"))
+    return spans.join(bio.distinct(), "athlete_id", "left").select(
+        "athlete_id", "bio_country_noc", "first_edition", "last_edition", "editions", "medals"
+    )

@@ -67,9 +67,25 @@ def decode_json(text: Column, fields: Sequence[tuple[str, str]] | StructType | s
     return F.from_json(text, schema)
 
 
+def is_one_value(text: Column) -> Column:
+    """True when the text is a single JSON value with nothing after it.
+
+    Spark's parsers stop at the end of the first value and accept whatever
+    follows.  Inside an array a second value counts and other text breaks the
+    parse; inside an object so does text that closes the array itself.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return one & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1)
+
+
 def member_names(text: Column) -> Column:
     """Top-level member names of a JSON object; NULL for anything that is not one object."""
-    return F.json_object_keys(text)
+    return F.when(is_one_value(text), F.json_object_keys(text))
+
+
+def holds_one_object(text: Column) -> Column:
+    """True when the text is one JSON object and nothing else."""
+    return member_names(text).isNotNull()
 
 
 def non_text_members(record: Column, fields: Sequence[tuple[str, str]]) -> dict[str, Column]:
@@ -96,9 +112,8 @@ def is_json_object(text: Column, record: Column) -> Column:
     rejects (an object with a repeated member name) is checked again with
     ``json_object_keys``.
     """
-    return F.when(record.isNotNull(), F.schema_of_variant(record).startswith("OBJECT")).otherwise(
-        member_names(text).isNotNull()
-    )
+    is_object = F.when(record.isNotNull(), F.schema_of_variant(record).startswith("OBJECT"))
+    return is_one_value(text) & is_object.otherwise(F.json_object_keys(text).isNotNull())
 
 
 def message_status(value: Column, readable: Column, mistyped: Column) -> Column:
@@ -168,13 +183,34 @@ def with_status(messages: DataFrame, fields: Sequence[tuple[str, str]] = RESULT_
     return messages.withColumn("status", status)
 
 
-def decode_fields(messages: DataFrame, fields: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
+def number_as_written(text: Column, name: str) -> Column:
+    """The digits of a number member as the message has them; NULL if the member is no number."""
+    found = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(found != "", found)
+
+
+def decode_fields(
+    messages: DataFrame,
+    fields: Sequence[tuple[str, str]],
+    keep: Sequence[str] = (),
+    numbers_as_written: Sequence[str] = (),
+) -> DataFrame:
     """The listed fields of each message (and the ``keep`` columns), no status.
 
     This is the narrow decode used on streams: only the named members are
-    converted, and a broken, empty or NULL value gives all-NULL fields.
+    converted, and a broken, empty or NULL value gives all-NULL fields.  Text
+    fields in ``numbers_as_written`` keep the digits of a number member, which
+    the JSON parser would write anew.
     """
-    parsed = decode_json(value_text("value"), fields)
-    return messages.select(*[F.col(c) for c in keep], parsed.alias("_m")).select(
-        *[F.col(c) for c in keep], *[F.col("_m").getField(name).alias(name) for name, _ in fields]
+    text = value_text("value")
+    parsed = F.when(is_one_value(text), decode_json(text, fields))
+    exact = {name: number_as_written(text, name).alias(f"_{name}") for name in numbers_as_written}
+    out = []
+    for name, _ in fields:
+        value = F.col("_m").getField(name)
+        if name in exact:
+            value = F.when(value.isNotNull(), F.coalesce(F.col(f"_{name}"), value))
+        out.append(value.alias(name))
+    return messages.select(*[F.col(c) for c in keep], parsed.alias("_m"), *exact.values()).select(
+        *[F.col(c) for c in keep], *out
     )

@@ -11,8 +11,6 @@ or still open.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +32,10 @@ def minute_rates(messages: DataFrame) -> DataFrame:
     )
 
 
-def watermark_of(query) -> dt.datetime | None:
+def watermark_of(query) -> str | None:
+    """The query's last watermark as text in UTC, as ``2025-03-03T00:00:00.000Z``."""
     progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ")
+    return (progress.get("eventTime") or {}).get("watermark")
 
 
 def rate_per_minute(

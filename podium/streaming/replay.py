@@ -34,6 +34,10 @@ def tail_topic(
     Runs in append mode until everything available is processed.  A record
     that is NULL, empty or not JSON gives a row of NULLs.
     """
-    decoded = decode_fields(topic.read_stream(spark, starting_offsets=starting_offsets), fields)
+    decoded = decode_fields(
+        topic.read_stream(spark, starting_offsets=starting_offsets),
+        fields,
+        numbers_as_written=[name for name, kind in fields if kind == "string"],
+    )
     writer = decoded.writeStream.outputMode("append").foreachBatch(FanOut(list(sinks)))
     return run_to_end(writer, checkpoint, spark)

@@ -70,7 +70,7 @@ def test_hot_athlete_gives_exact_means(spark, sf):
     skewed = results.unionByName(hot)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        folded = L.gold_rows(skewed, bio, BATCH_SPEC, broadcast_rows=None, stamp=False)
+        folded = L.gold_rows(skewed, bio, BATCH_SPEC, stamp=False)
         plain = joined_means(skewed, bio, BATCH_SPEC)
         assert same_rows(folded.collect(), plain.collect())
     finally:
