@@ -19,6 +19,7 @@ from podium.llm.line_dedup import drop_repeated_lines
 from podium.llm.near_duplicates import near_duplicates
 from podium.llm.nearest import nearest_neighbours
 from podium.llm.packing import pack_documents
+from podium.llm.repeated_spans import remove_repeated_spans
 from podium.llm.token_files import read_documents, write_token_files
 from podium.llm.url_rules import Rule, judge_urls
 
@@ -92,3 +93,9 @@ def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
     """The licences that each document states."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     return scan_licences(docs).drop("text")
+
+
+def repeated_span_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without byte strings of 200 that also occur elsewhere."""
+    left = remove_repeated_spans(_table(spark, tables, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
