@@ -141,7 +141,7 @@ def _shards(tokenizer: str, end_id: int, bits: int):
             return pa.RecordBatch.from_arrays(columns, names=["shard", "n_tokens", "doc_ids", "lengths", "planes"])
 
         for batch in batches:
-            for start, stop in text_slices(batch.column(1), SHARD_TOKENS // 2):
+            for start, stop in text_slices(batch.column(1)):
                 found, bounds = encode(batch.column(1).slice(start, stop - start))
                 ids.append(np.insert(found, bounds[1:], end_id).astype(np.uint32))
                 docs.append(batch.column(0).slice(start, stop - start))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,14 @@ NOT_APART = r" (?:$|[\t-\r\x1c-\x20\x{85}\x{a0}\x{180e}\pZ])|<\|"
 CACHED_PIECES = 600_000
 
 
+def _appended(array: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
+    """The array with new values after the used ones; it grows by half or more at a time."""
+    if used + len(new) > len(array):
+        array = np.concatenate([array[:used], np.zeros(max(len(new), used // 2), array.dtype)])
+    array[used : used + len(new)] = new
+    return array
+
+
 class PieceEncoder:
     """Encodes texts with one tokenizer file of the tokenizers library."""
 
@@ -43,11 +52,11 @@ class PieceEncoder:
         """The code of each piece; new ones are encoded."""
         new = list(dict.fromkeys(piece for piece in pieces if piece not in self.codes))
         if new:
-            found = self._whole(new)
+            first, found = len(self.codes), self._whole(new)
             self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new)), strict=True))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32)
-            self.ids = np.concatenate([self.ids, flat])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
+            self.ids = _appended(self.ids, self.ends[first], np.fromiter(chain.from_iterable(found), np.uint32))
+            ends = self.ends[first] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            self.ends = _appended(self.ends, first + 1, ends)
         return np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
