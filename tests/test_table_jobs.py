@@ -105,7 +105,8 @@ def test_medal_counts_brute_force(spark, odd):
         if row["medal"] not in T.MEDALS:
             continue
         contest = row["result_id"] if row["result_id"] is not None else ("row", r)
-        awards.add((row["edition"], row["country_noc"], row["medal"], contest))
+        entrant = None if row["isTeamSport"] in ("true", "1") else str(row["athlete_id"] or row["athlete"])
+        awards.add((row["edition"], row["country_noc"], row["medal"], (contest, entrant)))
     table: dict = {}
     for edition, country, medal, _ in awards:
         counts = table.setdefault((edition, country), {"gold": 0, "silver": 0, "bronze": 0})
