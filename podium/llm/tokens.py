@@ -19,7 +19,9 @@ import pyarrow.compute as pc
 #: A space before the end, before other white space, or a special token's brackets.
 NOT_APART = r" (?:$|[\t-\r\x1c-\x20\x{85}\x{a0}\x{180e}\pZ])|<\|"
 #: Pieces kept; the cache starts anew beyond them, which bounds a worker's memory.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
+#: Characters encoded in one call.
+ENCODED_CHARS = 50_000
 
 
 def _appended(array: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
@@ -46,7 +48,15 @@ class PieceEncoder:
         self.ends = np.zeros(1, np.int64)
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """The ids of each text, a few texts at a time since the library's results are large."""
+        found, begin, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size > ENCODED_CHARS or end == len(texts):
+                part = self.tokenizer.encode_batch_fast(texts[begin:end], add_special_tokens=False)
+                found += [x.ids for x in part]
+                begin, size = end, 0
+        return found
 
     def _learn(self, pieces: list[str]) -> np.ndarray:
         """The code of each piece; new ones are encoded."""
