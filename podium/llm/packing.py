@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.common import saved
 from podium.llm.shingles import text_slices
-from podium.llm.tokens import encoder
+from podium.llm.tokens import TEXT_BYTES, encoder
 from podium.sources.storage import ship_package
 
 #: Pieces packed together.
@@ -100,7 +100,7 @@ def _pieces(tokenizer: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
-            for begin, stop in text_slices(batch.column(1)):
+            for begin, stop in text_slices(batch.column(1), TEXT_BYTES):
                 ids, bounds = encode(batch.column(1).slice(begin, stop - begin))
                 rows = []
                 for row in range(stop - begin):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.common import saved
 from podium.llm.shingles import text_slices
-from podium.llm.tokens import encoder
+from podium.llm.tokens import TEXT_BYTES, encoder
 from podium.sources.storage import new_work_folder, ship_package
 
 #: Ids in a shard, unless one document has more.
@@ -141,7 +141,7 @@ def _shards(tokenizer: str, end_id: int, bits: int):
             return pa.RecordBatch.from_arrays(columns, names=["shard", "n_tokens", "doc_ids", "lengths", "planes"])
 
         for batch in batches:
-            for start, stop in text_slices(batch.column(1)):
+            for start, stop in text_slices(batch.column(1), TEXT_BYTES):
                 found, bounds = encode(batch.column(1).slice(start, stop - start))
                 ids.append(np.insert(found, bounds[1:], end_id).astype(np.uint32))
                 docs.append(batch.column(0).slice(start, stop - start))

@@ -19,7 +19,9 @@ import pyarrow.compute as pc
 #: A space before the end, before other white space, or a special token's brackets.
 NOT_APART = r" (?:$|[\t-\r\x1c-\x20\x{85}\x{a0}\x{180e}\pZ])|<\|"
 #: Pieces kept; the cache starts anew beyond them, which bounds a worker's memory.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
+#: Text bytes to encode at once.
+TEXT_BYTES = 1 << 20
 #: Characters encoded in one call.
 ENCODED_CHARS = 50_000
 
