@@ -32,16 +32,20 @@ MERGED_SUFFIXES = 500_000  # merged together, on average
 
 def gram_hashes(raw: np.ndarray) -> np.ndarray:
     """A hash of the GRAM bytes from each place on."""
+    if len(raw) < GRAM:
+        return np.zeros(0, np.uint64)
     codes = mix(BYTE_CODES[raw] + raw)  # unlike in words, the case of letters counts
     hashes, power, done = codes, BASE, 1
-    total = np.zeros(max(0, len(raw) - GRAM + 1), np.uint64)
+    total = np.zeros(len(raw) - GRAM + 1, np.uint64)
     at, size = 0, GRAM
     while size:  # put together from substrings of 1, 2, 4, ... bytes
         if size & 1:
             total = total * power + hashes[at : at + len(total)]
             at += done
-        hashes = hashes[: len(hashes) - done] * power + hashes[done:]
-        power, done, size = mix(np.array([power]))[0] | np.uint64(1), 2 * done, size >> 1
+        size >>= 1
+        if size:
+            hashes = hashes[:-done] * power + hashes[done:]
+            power, done = mix(np.array([power]))[0] | np.uint64(1), 2 * done
     return mix(total)
 
 

@@ -14,6 +14,7 @@ def test_removal_equals_brute_force(documents):
     docs += [(20, text(90) + shared + text(50)), (21, shared[:230] + text(80)), (22, text(10) + shared[40:]), (23, shared[:150] + text(99))]
     docs += [(30, docs[0][1]), (31, docs[0][1]), (32, "y" * 450), (33, edge), (34, edge[:199]), (35, edge + "z"), (36, None), (37, ""), (None, edge)]
     docs += [(40, text(60_000) + shared)]
+    docs += [(100 + n, text(n)) for n in (1, 2, 31, 39, 40, 41, 60, 100)]
     raw = [(doc, (x or "").encode()) for doc, x in docs]
     counts = Counter(x[k : k + 200] for _, x in raw for k in range(len(x) - 199))
     want = []
