@@ -1,15 +1,23 @@
 """Removal of long byte strings that occur more than once, by a distributed sort of suffixes.
 
-Each task sorts the suffixes of its texts and front-codes them: a suffix is
-stored as the length of the prefix it shares with the one before, and the rest.
-These runs are exchanged and merged by a loser tree.  The tree knows how long a
-prefix each suffix shares with the last one it gave out, and compares two
-suffixes only beyond it.  Suffixes that share ``length`` bytes with a neighbour
-in the merged order begin a repeated string.
-
-Most suffixes never get that far.  Every string of ``length`` bytes is marked by
-the least hash of its shorter substrings, and only those whose mark comes from
-more than one place in the corpus can repeat.
+Each task sorts suffixes of its texts and front-codes them: a suffix is stored as
+the length of the prefix it shares with the one before, and the rest.  These runs
+are exchanged and merged by a loser tree.  The tree knows how long a prefix each
+suffix shares with the last one it gave out, and compares two suffixes only
+beyond it.  Suffixes that share ``length`` bytes with a neighbour in the merged
+order begin a repeated string.
+
+Few suffixes need that.  Every string of ``length`` bytes has an anchor, the place
+in it whose next GRAM bytes have the least hash, and equal strings have it at the
+same distance.  Strings with one anchor follow each other and form a stretch.
+
+* A stretch that occurs twice as a whole needs no sort: all its strings repeat.
+* A stretch whose anchor bytes occur in no other stretch has no repeated string.
+* The others are cut into blocks of STEP strings.  Only blocks whose common core
+  of bytes occurs twice have their suffixes sorted.
+
+A string keeps one suffix in each run, and runs are merged a bounded number at a
+time, so that a passage in very many texts never fills a task.
 """
 
 from __future__ import annotations
@@ -25,9 +33,13 @@ from podium.llm.common import saved
 from podium.llm.shingles import BASE, BYTE_CODES, byte_buffer, mix, text_slices
 from podium.sources.storage import ship_package
 
-GRAM = 40  # bytes of the substrings whose hashes mark a string
-RUN_BYTES = 1 << 20  # of text, whose suffixes one run holds
+GRAM = 40  # bytes of the substrings whose hashes choose an anchor
+STEP = 20  # strings in a block, at most
+SLICE_BYTES = 1 << 20  # of text, handled at once
+RUN_SUFFIXES = 100_000  # sorted at once
 MERGED_SUFFIXES = 500_000  # merged together, on average
+LOW = np.uint64(0xFFFFFFFF)
+RUN = "part long, shared array<int>, rows array<long>, starts array<int>, rest binary, found array<struct<row:long,start:int>>"
 
 
 def gram_hashes(raw: np.ndarray) -> np.ndarray:
@@ -49,73 +61,159 @@ def gram_hashes(raw: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
-def string_marks(grams: np.ndarray, length: int) -> np.ndarray:
-    """The least hash within the string of ``length`` bytes from each place on."""
-    width = length - GRAM + 1
-    if len(grams) < width:
-        return grams[:0]
-    blocks = np.pad(grams, (0, -len(grams) % width), constant_values=np.iinfo(np.uint64).max).reshape(-1, width)
+def least_within(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of the ``width`` values from each place on."""
+    if len(values) < width:
+        return values[:0]
+    blocks = np.pad(values, (0, -len(values) % width), constant_values=np.iinfo(np.uint64).max).reshape(-1, width)
     before = np.minimum.accumulate(blocks, axis=1).ravel()
     after = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(after[: len(grams) - width + 1], before[width - 1 : len(grams)])
+    return np.minimum(after[: len(values) - width + 1], before[width - 1 : len(values)])
 
 
-def _marks(length: int):
+class ByteHashes:
+    """Hashes of any stretches of at least GRAM bytes, which depend on nothing but these bytes."""
+
+    def __init__(self, raw: np.ndarray) -> None:
+        self.grams = gram_hashes(raw)
+        inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
+        powers, self.inverses = (
+            np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(self.grams), x, np.uint64)]))
+            for x in (BASE, inverse)
+        )
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(self.grams * powers[:-1], dtype=np.uint64)])
+
+    def between(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        sums = self.sums[ends - GRAM + 1] - self.sums[begins]
+        return mix(sums * self.inverses[begins] + (ends - begins).astype(np.uint64))
+
+
+def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate(parts) if parts else np.zeros(0, kind)
+
+
+def _stretches(length: int):
+    """The stretches of each text, with a hash of the anchor's bytes and a digest of all bytes."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw, bounds = byte_buffer(batch.column(1))
-            for row, number in enumerate(batch.column(0).to_pylist()):
-                grams = gram_hashes(raw[bounds[row] : bounds[row + 1]])
-                marks = np.unique(string_marks(grams, length))
-                grams.sort()
-                places = np.searchsorted(grams, marks, side="right") - np.searchsorted(grams, marks)
+            numbers = batch.column(0).to_numpy()
+            for begin, stop in text_slices(batch.column(1), SLICE_BYTES):
+                raw, bounds = byte_buffer(batch.column(1).slice(begin, stop - begin))
+                if len(raw) < length:
+                    continue
+                hashes = ByteHashes(raw)
+                # Equal hashes are told apart by their place, in the same way in equal strings.
+                keys = (hashes.grams & ~LOW) | np.arange(len(hashes.grams), dtype=np.uint64)
+                anchors = (least_within(keys, length - GRAM + 1) & LOW).astype(np.int64)
+                rows = np.repeat(np.arange(stop - begin), np.diff(bounds))[: len(anchors)]
+                whole = np.arange(length, len(raw) + 1) <= bounds[rows + 1]
+                first = np.ones(len(anchors), bool)
+                first[1:] = (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])
+                starts = np.flatnonzero(first & whole)
+                # Strings that run on into the next text are the last ones of each text.
+                edges = np.flatnonzero(np.append(first | ~whole, True))
+                ends = edges[np.searchsorted(edges, starts, side="right")]
+                own = rows[starts]
+                columns = [
+                    numbers[begin + own],
+                    (starts - bounds[own]).astype(np.int32),
+                    (ends - starts).astype(np.int32),
+                    (anchors[starts] - bounds[own]).astype(np.int32),
+                    hashes.grams[anchors[starts]].view(np.int64),
+                    hashes.between(starts, ends - 1 + length).view(np.int64),
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(marks), number)), pa.array(marks.view(np.int64)), pa.array(places)],
-                    names=["row", "mark", "places"],
+                    [pa.array(x) for x in columns], names=["row", "start", "size", "anchor", "mark", "digest"]
                 )
 
     return run
 
 
+def _blocks(length: int):
+    """Cut stretches into blocks of strings by their distance from the anchor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, stop in text_slices(batch.column(1), SLICE_BYTES):
+                part = batch.slice(begin, stop - begin)
+                raw, bounds = byte_buffer(part.column(1))
+                lists = part.column(2)
+                own = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
+                starts, sizes, anchors = (x.to_numpy().astype(np.int64) for x in lists.flatten().flatten())
+                nearest, farthest = (anchors - starts - sizes + 1) // STEP, (anchors - starts) // STEP
+                blocks = farthest - nearest + 1
+                at = np.repeat(np.arange(len(starts)), blocks)
+                back = STEP * (nearest[at] + np.arange(len(at)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
+                # A block's strings begin back to back + STEP - 1 bytes before the anchor.
+                core = anchors[at] - back + bounds[own[at]]
+                low = np.maximum(starts[at], anchors[at] - back - STEP + 1)
+                high = np.minimum(starts[at] + sizes[at], anchors[at] - back + 1)
+                cores = ByteHashes(raw).between(core, core + length - STEP + 1) + back.astype(np.uint64)
+                columns = [part.column(0).to_numpy()[own[at]], low.astype(np.int32), (high - low).astype(np.int32), cores.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["row", "start", "size", "core"])
+
+    return run
+
+
+def _run(part: int, shared, rows, starts, rest: bytes, found: list[tuple[int, int]]) -> pa.Table:
+    """One front-coded run, and the repeated strings met while it was made."""
+    spans = pa.StructArray.from_arrays(
+        [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int32())], names=["row", "start"]
+    )
+    columns = [
+        pa.array([part], pa.int64()),
+        pa.array([shared], pa.list_(pa.int32())),
+        pa.array([rows], pa.list_(pa.int64())),
+        pa.array([starts], pa.list_(pa.int32())),
+        pa.array([rest], pa.binary()),
+        pa.ListArray.from_arrays([0, len(found)], spans),
+    ]
+    return pa.table(columns, names=["part", "shared", "rows", "starts", "rest", "found"])
+
+
 def _runs(length: int, groups: int):
-    """Sorted, front-coded suffixes of each MB of text, split by their marks."""
+    """Sorted, front-coded suffixes of the chosen blocks, in runs split by the blocks' cores."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, stop in text_slices(batch.column(1), RUN_BYTES):
-                raw, bounds = byte_buffer(batch.column(1).slice(begin, stop - begin))
-                found = []
-                for row in range(stop - begin):
-                    own = string_marks(gram_hashes(raw[bounds[row] : bounds[row + 1]]), length)
-                    repeated = np.array(batch.column(2)[begin + row].as_py(), np.int64).view(np.uint64)
-                    at = np.flatnonzero(np.isin(own, repeated))
-                    number = batch.column(0)[begin + row].as_py()
-                    found.append((at + bounds[row], np.full(len(at), number), at, own[at] % np.uint64(groups)))
-                places, rows, starts, group = (np.concatenate(x) for x in zip(*found, strict=True))
-                for each in np.unique(group):
-                    own = np.flatnonzero(group == each)
-                    texts = np.lib.stride_tricks.sliding_window_view(raw, length)[places[own]]
-                    order = np.argsort(np.ascontiguousarray(texts).view(f"S{length}")[:, 0], kind="stable")
-                    texts = texts[order]
-                    differs = texts[1:] != texts[:-1]
-                    shared = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
-                    shared = np.concatenate([[0], shared]).astype(np.int32)
-                    rest = texts[np.arange(length) >= shared[:, None]]
-                    lists = [[x.tolist()] for x in (shared, rows[own][order], starts[own][order])]
-                    kinds = (pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(each)]), *map(pa.array, lists, kinds), pa.array([rest.tobytes()])],
-                        names=["part", "shared", "rows", "starts", "rest"],
-                    )
+            for begin, stop in text_slices(batch.column(1), SLICE_BYTES):
+                slice_ = batch.slice(begin, stop - begin)
+                raw, bounds = byte_buffer(slice_.column(1))
+                lists = slice_.column(2)
+                own = np.repeat(np.arange(len(slice_)), np.diff(lists.offsets.to_numpy()))
+                low, sizes, cores = (x.to_numpy().astype(np.int64) for x in lists.flatten().flatten())
+                at = np.repeat(np.arange(len(low)), sizes)
+                starts = low[at] + np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                places, rows = starts + bounds[own[at]], slice_.column(0).to_numpy()[own[at]]
+                parts = cores[at].view(np.uint64) % np.uint64(groups)
+                order = np.argsort(parts, kind="stable")
+                cuts = np.flatnonzero(np.diff(parts[order])) + 1
+                for same_part in np.split(order, cuts):
+                    for k in range(0, len(same_part), RUN_SUFFIXES):
+                        chosen = same_part[k : k + RUN_SUFFIXES]
+                        texts = np.lib.stride_tricks.sliding_window_view(raw, length)[places[chosen]]
+                        sort = np.argsort(texts.view(f"S{length}")[:, 0], kind="stable")
+                        texts, chosen = texts[sort], chosen[sort]
+                        differs = texts[1:] != texts[:-1]
+                        shared = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
+                        shared = np.concatenate([[0], shared])
+                        again = shared == length
+                        twice = again | np.append(again[1:], False)
+                        found = list(zip(rows[chosen[twice]].tolist(), starts[chosen[twice]].tolist(), strict=True))
+                        texts, shared, chosen = texts[~again], shared[~again], chosen[~again]
+                        rest = texts[np.arange(length) >= shared[:, None]].tobytes()
+                        part = int(parts[chosen[0]])
+                        yield from _run(part, shared, rows[chosen], starts[chosen], rest, found).to_batches()
 
     return run
 
 
-def merge_runs(runs: list[Iterator[tuple[int, bytes]]], length: int) -> Iterator[tuple[int, int]]:
+def merge_runs(runs: list[Iterator[tuple[int, bytes]]], length: int) -> Iterator[tuple[int, int, bytes]]:
     """Merge sorted runs of (prefix shared with the one before, rest of the suffix).
 
-    Yields the run of each suffix in the merged order and the prefix it shares
-    with the one before.
+    Yields the run of each suffix in the merged order, the prefix it shares with
+    the one before, and the suffix.
     """
     size = 1 << max(0, len(runs) - 1).bit_length()
     heads: list[bytes | None] = [None] * size
@@ -146,7 +244,7 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]], length: int) -> Iterator
         winners[node], losers[node] = play(winners[2 * node], winners[2 * node + 1])
     winner = winners[1] if size > 1 else 0
     while heads[winner] is not None:
-        yield winner, known[winner]
+        yield winner, known[winner], heads[winner]
         advance(winner)
         node = (winner + size) // 2
         while node:
@@ -155,6 +253,8 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]], length: int) -> Iterator
 
 
 def _merged(length: int):
+    """Merge runs into one that holds each string once."""
+
     def decoded(shared: list[int], rest: bytes) -> Iterator[tuple[int, bytes]]:
         at = 0
         for same in shared:
@@ -164,17 +264,19 @@ def _merged(length: int):
     def run(table: pa.Table) -> pa.Table:
         columns = {name: table[name].to_pylist() for name in ("shared", "rest", "rows", "starts")}
         runs = [decoded(*x) for x in zip(columns["shared"], columns["rest"], strict=True)]
-        next_in, rows, starts = [0] * len(runs), [], []
-        last, last_taken = (0, 0), True
-        for k, same in merge_runs(runs, length):
-            place = columns["rows"][k][next_in[k]], columns["starts"][k][next_in[k]]
+        next_in, found, rest = [0] * len(runs), [], bytearray()
+        shared, rows, starts = [], [], []
+        for k, same, suffix in merge_runs(runs, length):
+            row, start = columns["rows"][k][next_in[k]], columns["starts"][k][next_in[k]]
             next_in[k] += 1
             if same == length:
-                for row, start in [place] if last_taken else [last, place]:
-                    rows.append(row)
-                    starts.append(start)
-            last, last_taken = place, same == length
-        return pa.table({"row": pa.array(rows, pa.int64()), "start": pa.array(starts, pa.int64())})
+                found += [(rows[-1], starts[-1]), (row, start)]
+            else:
+                shared.append(same)
+                rows.append(row)
+                starts.append(start)
+                rest += suffix[same:]
+        return _run(table["part"][0].as_py(), shared, rows, starts, bytes(rest), list(dict.fromkeys(found)))
 
     return run
 
@@ -184,11 +286,13 @@ def _cut(length: int):
         for batch in batches:
             raw, bounds = byte_buffer(batch.column(1))
             results = []
-            for row, starts in enumerate(batch.column(2).to_pylist()):
+            for row in range(len(batch)):
                 own = raw[bounds[row] : bounds[row + 1]]
                 edges = np.zeros(len(own) + 1, np.int64)
-                np.add.at(edges, np.array(starts or [], np.int64), 1)
-                np.add.at(edges, np.array(starts or [], np.int64) + length, -1)
+                if batch.column(2)[row].is_valid:
+                    starts, sizes = (x.to_numpy().astype(np.int64) for x in batch.column(2)[row].values.flatten())
+                    np.add.at(edges, starts, 1)
+                    np.add.at(edges, starts + sizes - 1 + length, -1)
                 gone = np.cumsum(edges)[:-1] > 0
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 results.append((len(own), int(gone.sum()), spans, own[~gone].tobytes()))
@@ -198,28 +302,52 @@ def _cut(length: int):
     return run
 
 
-def remove_repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+def _repeated_suffixes(texts: DataFrame, stretches: DataFrame, length: int, fan_in: int) -> DataFrame:
+    """The strings in the given stretches of texts that occur more than once there."""
+    chosen = stretches.groupBy("row").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("stretches"))
+    chosen = saved(texts.join(chosen, "row").select("row", "text", "stretches"), "candidate-texts")
+    blocks = saved(chosen.mapInArrow(_blocks(length), "row long, start int, size int, core long"), "blocks")
+    twice = blocks.groupBy("core").count().where("count > 1").select("core")
+    blocks = saved(blocks.join(twice, "core"), "repeated-blocks")
+    suffixes = blocks.agg(F.sum("size")).first()[0] or 0
+    groups = suffixes // MERGED_SUFFIXES + 1
+    blocks = blocks.groupBy("row").agg(F.collect_list(F.struct("start", "size", "core")).alias("blocks"))
+    sources = chosen.select("row", "text").join(blocks, "row")
+    runs = saved(sources.mapInArrow(_runs(length, groups), RUN), "runs")
+    found = [runs]
+    while (most := runs.groupBy("part").count().agg(F.max("count")).first()[0] or 0) > 1:
+        # Fewer sets than runs, so that every pass leaves fewer runs of a part.
+        which = F.pmod(F.xxhash64("rows", "starts"), F.lit(-(-most // fan_in)))
+        runs = saved(runs.groupBy("part", which.alias("set")).applyInArrow(_merged(length), RUN), "merged-runs")
+        found.append(runs)
+    repeated = found[0].select("found")
+    for runs in found[1:]:
+        repeated = repeated.unionByName(runs.select("found"))
+    return repeated.select(F.inline("found")).distinct().select("row", "start", F.lit(1).alias("size"))
+
+
+def remove_repeated_spans(docs: DataFrame, length: int = 200, fan_in: int = 500) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which begins elsewhere too.
 
     Texts are taken as UTF-8 bytes, null ones as empty.  Strings don't cross
     from one text to the next, may overlap, and are judged on the input, so all
     copies go.  Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and
     kept (the bytes left), a row per input row; rows that repeat a doc_id are
-    texts of their own.  Other columns are ignored.
+    texts of their own.  Other columns are ignored.  About ``fan_in`` sorted runs,
+    2 or more, are merged in one task.
     """
     ship_package(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-texts")
-    marks = saved(texts.select("row", "text").mapInArrow(_marks(length), "row long, mark long, places long"), "marks")
-    repeated = saved(marks.groupBy("mark").agg(F.sum("places").alias("n")).where("n > 1").select("mark"), "repeated-marks")
-    marked = marks.join(repeated, "mark").groupBy("row").agg(F.collect_list("mark").alias("marks"))
-    # A mark stands for about half as many suffixes as a string has bytes.
-    suffixes = marks.join(repeated, "mark", "left_semi").count() * length // 2
-    groups = max(1, suffixes // MERGED_SUFFIXES)
-    runs = texts.select("row", "text").join(saved(marked, "marked-texts"), "row")
-    runs = runs.mapInArrow(_runs(length, groups), "part long, shared array<int>, rows array<long>, starts array<long>, rest binary")
-    found = runs.groupBy("part").applyInArrow(_merged(length), "row long, start long")
-    found = saved(found.groupBy("row").agg(F.collect_list("start").alias("starts")), "repeated-strings")
-    return texts.join(found, "row", "left").select("doc_id", "text", "starts").mapInArrow(
+    columns = "row long, start int, size int, anchor int, mark long, digest long"
+    stretches = saved(texts.select("row", "text").mapInArrow(_stretches(length), columns), "stretches")
+    first = F.min(F.struct("row", "start", "size", "anchor")).alias("first")
+    classes = saved(stretches.groupBy("mark", "digest").agg(first, F.count(F.lit(1)).alias("copies")), "stretch-classes")
+    copied = stretches.join(classes.where("copies > 1").select("mark", "digest"), ["mark", "digest"], "left_semi")
+    unclear = classes.groupBy("mark").count().where("count > 1").select("mark")
+    unclear = classes.join(unclear, "mark", "left_semi").select("first.*")
+    found = copied.select("row", "start", "size").unionByName(_repeated_suffixes(texts, unclear, length, fan_in))
+    found = saved(found.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("found")), "repeated-strings")
+    return texts.join(found, "row", "left").select("doc_id", "text", "found").mapInArrow(
         _cut(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -14,6 +14,7 @@ def test_removal_equals_brute_force(documents):
     docs += [(20, text(90) + shared + text(50)), (21, shared[:230] + text(80)), (22, text(10) + shared[40:]), (23, shared[:150] + text(99))]
     docs += [(30, docs[0][1]), (31, docs[0][1]), (32, "y" * 450), (33, edge), (34, edge[:199]), (35, edge + "z"), (36, None), (37, ""), (None, edge)]
     docs += [(40, text(60_000) + shared)]
+    docs += [(50 + k, text(70) + shared + text(60)) for k in range(9)]  # one passage in many texts
     docs += [(100 + n, text(n)) for n in (1, 2, 31, 39, 40, 41, 60, 100)]
     raw = [(doc, (x or "").encode()) for doc, x in docs]
     counts = Counter(x[k : k + 200] for _, x in raw for k in range(len(x) - 199))
@@ -25,8 +26,10 @@ def test_removal_equals_brute_force(documents):
                 gone[k : k + 200] = [True] * 200
         spans = sum(a and not b for a, b in zip(gone, [False, *gone]))
         want.append((doc, len(x), sum(gone), spans, bytes(c for c, g in zip(x, gone) if not g)))
-    got = [(*r[:4], bytes(r[4])) for r in remove_repeated_spans(documents(docs).repartition(5)).collect()]
-    assert sorted(got, key=repr) == sorted(want, key=repr)
+    for fan_in in (2, 500):
+        left = remove_repeated_spans(documents(docs).repartition(5), fan_in=fan_in)
+        got = [(*r[:4], bytes(r[4])) for r in left.collect()]
+        assert sorted(got, key=repr) == sorted(want, key=repr)
     assert sum(n > 0 for _, _, n, _, _ in want) >= 10
     assert remove_repeated_spans(documents([])).count() == 0
 
@@ -42,8 +45,8 @@ def test_merged_runs_are_sorted_with_their_shared_prefixes():
             yield same, x[same:]
 
     places, merged = [0] * 5, []
-    for k, same in merge_runs([coded(run) for run in runs], 6):
-        x = runs[k][places[k]]
+    for k, same, x in merge_runs([coded(run) for run in runs], 6):
+        assert x == runs[k][places[k]]
         assert not merged or same == lcp(merged[-1], x)
         merged.append(x)
         places[k] += 1
