@@ -13,8 +13,9 @@ same distance.  Strings with one anchor follow each other and form a stretch.
 
 * A stretch that occurs twice as a whole needs no sort: all its strings repeat.
 * A stretch whose anchor bytes occur in no other stretch has no repeated string.
-* The others are cut into blocks of STEP strings.  Only blocks whose common core
-  of bytes occurs twice have their suffixes sorted.
+* The others are cut into blocks of STEP strings, which are told apart in the same
+  way by the core of bytes that all strings of a block share.  Only blocks that are
+  still unclear have their suffixes sorted.
 
 A string keeps one suffix in each run, and runs are merged a bounded number at a
 time, so that a passage in very many texts never fills a task.
@@ -149,9 +150,20 @@ def _blocks(length: int):
                 core = anchors[at] - back + bounds[own[at]]
                 low = np.maximum(starts[at], anchors[at] - back - STEP + 1)
                 high = np.minimum(starts[at] + sizes[at], anchors[at] - back + 1)
-                cores = ByteHashes(raw).between(core, core + length - STEP + 1) + back.astype(np.uint64)
-                columns = [part.column(0).to_numpy()[own[at]], low.astype(np.int32), (high - low).astype(np.int32), cores.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["row", "start", "size", "core"])
+                hashes = ByteHashes(raw)
+                cores = hashes.between(core, core + length - STEP + 1) + back.astype(np.uint64)
+                begins = bounds[own[at]]
+                columns = [
+                    part.column(0).to_numpy()[own[at]],
+                    low.astype(np.int32),
+                    (high - low).astype(np.int32),
+                    (anchors[at] - back).astype(np.int32),
+                    cores.view(np.int64),
+                    hashes.between(low + begins, high + begins - 1 + length).view(np.int64),
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in columns], names=["row", "start", "size", "anchor", "mark", "digest"]
+                )
 
     return run
 
@@ -252,8 +264,8 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]], length: int) -> Iterator
             node //= 2
 
 
-def _merged(length: int):
-    """Merge runs into one that holds each string once."""
+def _merged(length: int, last: bool):
+    """Merge runs into one that holds each string once; the last one's strings are left out."""
 
     def decoded(shared: list[int], rest: bytes) -> Iterator[tuple[int, bytes]]:
         at = 0
@@ -275,7 +287,10 @@ def _merged(length: int):
                 shared.append(same)
                 rows.append(row)
                 starts.append(start)
-                rest += suffix[same:]
+                if not last:
+                    rest += suffix[same:]
+        if last:
+            shared, rows, starts = [], [], []
         return _run(table["part"][0].as_py(), shared, rows, starts, bytes(rest), list(dict.fromkeys(found)))
 
     return run
@@ -302,28 +317,29 @@ def _cut(length: int):
     return run
 
 
-def _repeated_suffixes(texts: DataFrame, stretches: DataFrame, length: int, fan_in: int) -> DataFrame:
-    """The strings in the given stretches of texts that occur more than once there."""
-    chosen = stretches.groupBy("row").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("stretches"))
-    chosen = saved(texts.join(chosen, "row").select("row", "text", "stretches"), "candidate-texts")
-    blocks = saved(chosen.mapInArrow(_blocks(length), "row long, start int, size int, core long"), "blocks")
-    twice = blocks.groupBy("core").count().where("count > 1").select("core")
-    blocks = saved(blocks.join(twice, "core"), "repeated-blocks")
-    suffixes = blocks.agg(F.sum("size")).first()[0] or 0
-    groups = suffixes // MERGED_SUFFIXES + 1
-    blocks = blocks.groupBy("row").agg(F.collect_list(F.struct("start", "size", "core")).alias("blocks"))
-    sources = chosen.select("row", "text").join(blocks, "row")
-    runs = saved(sources.mapInArrow(_runs(length, groups), RUN), "runs")
-    found = [runs]
+def _told_apart(pieces: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Pieces that occur twice as a whole, and one of each kind that shares its mark with another kind."""
+    one = [F.first(c).alias(c) for c in ("row", "start", "size", "anchor")]
+    kinds = saved(pieces.groupBy("mark", "digest").agg(*one, F.count(F.lit(1)).alias("copies")), name)
+    copied = pieces.join(kinds.where("copies > 1").select("mark", "digest"), ["mark", "digest"], "left_semi")
+    shared = kinds.groupBy("mark").count().where("count > 1").select("mark")
+    return copied.select("row", "start", "size"), kinds.join(shared, "mark", "left_semi").drop("digest", "copies")
+
+
+def _repeated_suffixes(sources: DataFrame, blocks: DataFrame, length: int, fan_in: int) -> DataFrame:
+    """The strings in the given blocks of texts that occur more than once there."""
+    blocks = saved(blocks, "unclear-blocks")
+    groups = (blocks.agg(F.sum("size")).first()[0] or 0) // MERGED_SUFFIXES + 1
+    blocks = blocks.groupBy("row").agg(F.collect_list(F.struct("start", "size", "mark")).alias("blocks"))
+    runs = saved(sources.join(blocks, "row").mapInArrow(_runs(length, groups), RUN), "runs")
+    found = runs.select("found")
     while (most := runs.groupBy("part").count().agg(F.max("count")).first()[0] or 0) > 1:
         # Fewer sets than runs, so that every pass leaves fewer runs of a part.
-        which = F.pmod(F.xxhash64("rows", "starts"), F.lit(-(-most // fan_in)))
-        runs = saved(runs.groupBy("part", which.alias("set")).applyInArrow(_merged(length), RUN), "merged-runs")
-        found.append(runs)
-    repeated = found[0].select("found")
-    for runs in found[1:]:
-        repeated = repeated.unionByName(runs.select("found"))
-    return repeated.select(F.inline("found")).distinct().select("row", "start", F.lit(1).alias("size"))
+        sets = -(-most // fan_in)
+        which = F.pmod(F.xxhash64("rows", "starts"), F.lit(sets)).alias("set")
+        runs = saved(runs.groupBy("part", which).applyInArrow(_merged(length, sets == 1), RUN), "merged-runs")
+        found = found.unionByName(runs.select("found"))
+    return found.select(F.inline("found")).distinct().select("row", "start", F.lit(1).alias("size"))
 
 
 def remove_repeated_spans(docs: DataFrame, length: int = 200, fan_in: int = 500) -> DataFrame:
@@ -341,12 +357,13 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, fan_in: int = 500)
     texts = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-texts")
     columns = "row long, start int, size int, anchor int, mark long, digest long"
     stretches = saved(texts.select("row", "text").mapInArrow(_stretches(length), columns), "stretches")
-    first = F.min(F.struct("row", "start", "size", "anchor")).alias("first")
-    classes = saved(stretches.groupBy("mark", "digest").agg(first, F.count(F.lit(1)).alias("copies")), "stretch-classes")
-    copied = stretches.join(classes.where("copies > 1").select("mark", "digest"), ["mark", "digest"], "left_semi")
-    unclear = classes.groupBy("mark").count().where("count > 1").select("mark")
-    unclear = classes.join(unclear, "mark", "left_semi").select("first.*")
-    found = copied.select("row", "start", "size").unionByName(_repeated_suffixes(texts, unclear, length, fan_in))
+    copied, unclear = _told_apart(stretches, "stretch-kinds")
+    unclear = unclear.groupBy("row").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("stretches"))
+    sources = saved(texts.join(unclear, "row").select("row", "text", "stretches"), "candidate-texts")
+    blocks = saved(sources.mapInArrow(_blocks(length), columns), "blocks")
+    copied_blocks, unclear = _told_apart(blocks, "block-kinds")
+    suffixes = _repeated_suffixes(sources.select("row", "text"), unclear, length, fan_in)
+    found = copied.unionByName(copied_blocks).unionByName(suffixes)
     found = saved(found.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("found")), "repeated-strings")
     return texts.join(found, "row", "left").select("doc_id", "text", "found").mapInArrow(
         _cut(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
