@@ -3,7 +3,8 @@
 Each task first groups the links it holds with union-find, which leaves one
 link per node.  Star steps then join the groups of different tasks: a node's
 larger neighbours are linked to its smallest one, then its smaller neighbours
-are, until every node is linked to the smallest of its component.
+are, until every node is linked to the smallest of its component.  Links that fit
+in one task need no star step.
 """
 
 from __future__ import annotations
@@ -19,9 +20,24 @@ from podium.llm.common import saved
 from podium.sources.storage import ship_package
 
 
+#: Links in a task, on average; also the most that union-find takes at once.
+TASK_LINKS = 1_000_000
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= TASK_LINKS:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one from every node to the smallest of its group."""
-    for batch in batches:
+    for batch in _gathered(batches):
         nodes, ends = np.unique(
             np.concatenate([batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)]), return_inverse=True
         )
@@ -52,21 +68,27 @@ def components(links: DataFrame) -> DataFrame:
     ship_package(links.sparkSession)
     a, b = (F.col(f"`{c}`").cast("long") for c in links.columns)
     links = links.select(a.alias("a"), b.alias("b")).where("a <> b")
-    links = saved(links.mapInArrow(_union_find, "a long, b long"), "links")
+    links = saved(links, "links")
+    tasks = links.count() // TASK_LINKS + 1
+
+    def step(df: DataFrame, name: str) -> DataFrame:
+        return saved(df.coalesce(tasks), name)
+
+    links = step(links.coalesce(tasks).mapInArrow(_union_find, "a long, b long").distinct(), "joined-links")
     while True:
-        # Links run from the larger node to the smaller.
+        # Links run from the larger node to the smaller.  Done when no node has two and no centre has one itself.
+        centres = links.select(F.col("b").alias("a")).distinct()
+        twice = links.groupBy("a").count().where("count > 1").select("a")
+        if twice.unionByName(links.join(centres, "a", "left_semi").select("a")).coalesce(tasks).isEmpty():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                centres.select(F.col("a").alias("node"), F.col("a").alias("component"))
+            )
         ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = saved(ways.groupBy("a").agg(F.min("b").alias("least")), "least")
+        least = step(ways.groupBy("a").agg(F.min("b").alias("least")), "least")
         least = least.select("a", F.least("a", "least").alias("least"))
         large = ways.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = saved(large.distinct(), "large-stars")
-        lowest = saved(large.groupBy("a").agg(F.min("b").alias("lowest")), "lowest")
+        large = step(large.distinct(), "large-stars")
+        lowest = step(large.groupBy("a").agg(F.min("b").alias("lowest")), "lowest")
         small = large.join(lowest, "a")
         small = small.where("b <> lowest").select(F.col("b").alias("a"), F.col("lowest").alias("b"))
-        links = saved(small.unionByName(lowest.select("a", F.col("lowest").alias("b"))).distinct(), "small-stars")
-        # Done when no node has two links and no centre has one itself.
-        centres = links.select(F.col("b").alias("a")).distinct()
-        if links.groupBy("a").count().where("count > 1").isEmpty() and links.join(centres, "a", "left_semi").isEmpty():
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                centres.select(F.col("a").alias("node"), F.col("a").alias("component"))
-            )
+        links = step(small.unionByName(lowest.select("a", F.col("lowest").alias("b"))).distinct(), "small-stars")

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from podium.llm.components import components
 from podium.llm.decontamination import contamination, find_near, phrases_of, positional_index
 from podium.llm.licences import scan_licences
@@ -127,7 +129,9 @@ def test_near_duplicates_equal_brute_force(documents):
     assert near_duplicates(documents([])).count() == 0
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("task_links", [20, 1_000_000])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, task_links):
+    monkeypatch.setattr("podium.llm.components.TASK_LINKS", task_links)
     links = [(k, k + 1) for k in range(200, 300)] + [(5, k) for k in range(6, 40)] + [(9, 9), (3, 40), (40, 6), (50, 50)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()}
     assert got == {k: 200 for k in range(200, 301)} | {k: 3 for k in [3, *range(5, 41)]}
