@@ -1,7 +1,7 @@
 """Benchmark passages in a corpus, found with a positional inverted index.
 
 The index stores, for every word that a benchmark uses, where it stands in the
-corpus: postings of word, document and position.  Each task indexes its own
+corpus: postings of word, row, document and position.  Each task indexes its own
 documents and sorts their postings by word, so that building the index needs no
 shuffle and reading the lists of a few words skips the rest of the files.
 
@@ -48,26 +48,31 @@ def phrases_of(items: DataFrame, window: int = 10) -> DataFrame:
 
 
 def positional_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Postings (word_id, doc_id, position) of the vocabulary's words in all texts.
+    """Postings (word_id, row_no, doc_id, position) of the vocabulary's words in all texts.
 
     ``vocabulary`` has word_id and word.  The word_id 0 marks the end of each
-    document, so that every document has a posting and its length is known.
-    Rows with a null doc_id can't be cited and are left out.
+    text, so that every text has a posting and its length is known.  Each row has
+    a row_no of its own, which tells rows with the same doc_id apart.  Rows with a null doc_id can't be cited and are left out.
     """
     marks = vocabulary.sparkSession.range(1).select(F.lit(0).cast("long").alias("word_id"), F.lit("").alias("word"))
     words = saved(vocabulary.select("word_id", "word").unionByName(marks).coalesce(1), "vocabulary")
-    tokens = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(split_words(F.col("text"))))
-    tokens = tokens.select("doc_id", F.col("pos").alias("position"), F.col("col").alias("word"))
+    rows = docs.where("doc_id IS NOT NULL").select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "text")
+    tokens = rows.select("row_no", "doc_id", F.posexplode(split_words(F.col("text"))))
+    tokens = tokens.select("row_no", "doc_id", F.col("pos").alias("position"), F.col("col").alias("word"))
     return saved(
-        tokens.join(words, "word").select("word_id", "doc_id", "position").sortWithinPartitions("word_id"),
+        tokens.join(words, "word").select("word_id", "row_no", "doc_id", "position").sortWithinPartitions("word_id"),
         "postings",
     )
 
 
 def document_lengths(index: DataFrame) -> DataFrame:
-    """doc_id and n_words of every indexed document, from the marks of word_id 0."""
-    marks = index.where("word_id = 0").groupBy("doc_id")
-    return marks.agg((F.max("position") - F.count(F.lit(1)) + 1).alias("n_words"))
+    """doc_id and n_words of every indexed document, from the marks of word_id 0.
+
+    The words of all rows with the same doc_id are added up.
+    """
+    rows = index.where("word_id = 0").groupBy("row_no", "doc_id")
+    rows = rows.agg((F.max("position") - F.count(F.lit(1)) + 1).alias("n_words"))
+    return rows.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"))
 
 
 def _ranked_terms(index: DataFrame, vocabulary: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def _ranked_terms(index: DataFrame, vocabulary: DataFrame, phrases: DataFrame) -
 
 
 def find_phrases(index: DataFrame, vocabulary: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Every exact occurrence of the phrases: phrase_id, doc_id, start and length.
+    """Every exact occurrence of the phrases: phrase_id, row_no, doc_id, start and length.
 
     ``start`` is a position in the index.
     """
@@ -90,7 +95,7 @@ def find_phrases(index: DataFrame, vocabulary: DataFrame, phrases: DataFrame) ->
     start = (F.col("position") - F.col("place")).alias("start")
     starts = (
         index.join(first, "word_id")
-        .groupBy("phrase_id", "length", "doc_id", start)
+        .groupBy("phrase_id", "length", "row_no", "doc_id", start)
         .agg(F.count(F.lit(1)).alias("met"))
         .where(F.col("met") == F.least(F.col("length"), F.lit(RAREST)))
         .drop("met")
@@ -101,8 +106,8 @@ def find_phrases(index: DataFrame, vocabulary: DataFrame, phrases: DataFrame) ->
     )
     others = others.withColumn("position", F.col("start") + F.col("place"))
     whole = (
-        others.join(index, ["doc_id", "position", "word_id"])
-        .groupBy("phrase_id", "length", "doc_id", "start")
+        others.join(index.drop("doc_id"), ["row_no", "position", "word_id"])
+        .groupBy("phrase_id", "length", "row_no", "doc_id", "start")
         .agg(F.count(F.lit(1)).alias("met"))
         .where(F.col("met") == F.col("length") - RAREST)
         .drop("met")
@@ -113,7 +118,7 @@ def find_phrases(index: DataFrame, vocabulary: DataFrame, phrases: DataFrame) ->
 def find_near(index: DataFrame, vocabulary: DataFrame, phrases: DataFrame, reach: int) -> DataFrame:
     """Documents in which all words of a phrase stand close together, in any order.
 
-    Returns phrase_id, doc_id and position: places of the phrase's rarest word
+    Returns phrase_id, row_no, doc_id and position: places of the phrase's rarest word
     with every other word of the phrase at most ``reach`` positions away.
     """
     terms = _ranked_terms(index, vocabulary, phrases).select("phrase_id", "word_id", "rank")
@@ -124,9 +129,9 @@ def find_near(index: DataFrame, vocabulary: DataFrame, phrases: DataFrame, reach
     rarest = index.join(terms.where("rank = 0").drop("rank"), "word_id").drop("word_id")
     rarest = rarest.join(terms.select("phrase_id", "word_id"), "phrase_id")
     rarest = rarest.withColumn("block", F.explode(F.array(block - 1, block, block + 1)))
-    lists = index.select("word_id", "doc_id", F.col("position").alias("other"), block.alias("block"))
-    close = rarest.join(lists, ["word_id", "doc_id", "block"]).where(F.abs(F.col("position") - F.col("other")) <= reach)
-    close = close.groupBy("phrase_id", "doc_id", "position").agg(F.count_distinct("word_id").alias("met"))
+    lists = index.select("word_id", "row_no", F.col("position").alias("other"), block.alias("block"))
+    close = rarest.join(lists, ["word_id", "row_no", "block"]).where(F.abs(F.col("position") - F.col("other")) <= reach)
+    close = close.groupBy("phrase_id", "row_no", "doc_id", "position").agg(F.count_distinct("word_id").alias("met"))
     return close.join(sizes, "phrase_id").where("met = n_words").drop("met", "n_words")
 
 
@@ -137,7 +142,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     ``window`` item words), n_items and item_ids (the items with occurring
     phrases, sorted as strings), a row for every doc_id that isn't null.
     Texts that are null or without words have no hits.  Rows that repeat a
-    doc_id count as one document with the hits of all.  Other columns of either
+    doc_id count as one document with the words and hits of all.  Other columns of either
     table are ignored.
     """
     phrases = saved(phrases_of(items, window), "phrases")
@@ -146,7 +151,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     index = positional_index(docs, vocabulary)
     found = saved(find_phrases(index, vocabulary, phrases), "phrase-matches")
 
-    hit = found.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position"))
+    hit = found.select("row_no", "doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position"))
     hits = hit.distinct().groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_hit"))
     held = found.select("doc_id", "phrase_id").distinct().join(phrases.drop("words"), "phrase_id")
     held = held.select("doc_id", F.explode(F.col("item_ids").cast("array<string>")).alias("item_id")).distinct()

@@ -54,6 +54,14 @@ def test_contamination_equals_brute_force(spark, documents):
     assert tuple(clean) == (0, len(want))
 
 
+def test_repeated_rows_of_a_contaminated_document_add_up(spark, documents):
+    passage = " ".join(words_of(1, 12))
+    items = spark.createDataFrame([(1, passage), (2, "short")], "item_id long, text string")
+    docs = [(1, f"before {passage} after")] * 2 + [(2, "- short"), (2, "short text"), (2, "clean")]
+    got = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in contamination(documents(docs), items).collect()}
+    assert got == {1: (28, 24, ["1"]), 2: (4, 2, ["2"])}
+
+
 def test_words_near_each_other_in_any_order(spark, documents):
     items = spark.createDataFrame([(1, "alpha beta gamma")], "item_id long, text string")
     phrases = phrases_of(items)
