@@ -17,8 +17,10 @@ same distance.  Strings with one anchor follow each other and form a stretch.
   way by the core of bytes that all strings of a block share.  Only blocks that are
   still unclear have their suffixes sorted.
 
-A string keeps one suffix in each run, and runs are merged a bounded number at a
-time, so that a passage in very many texts never fills a task.
+Suffixes are dealt to the merges by a hash of all their bytes: equal ones meet, and
+those around a passage in very many texts, which differ, spread over all merges.  A
+string keeps one suffix in each run, and runs are merged a bounded number at a
+time, so that such a passage never fills a task.
 """
 
 from __future__ import annotations
@@ -185,7 +187,7 @@ def _run(part: int, shared, rows, starts, rest: bytes, found: list[tuple[int, in
 
 
 def _runs(length: int, groups: int):
-    """Sorted, front-coded suffixes of the chosen blocks, in runs split by the blocks' cores."""
+    """Sorted, front-coded suffixes of the chosen blocks, in runs split by a hash of the suffixes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,11 +196,11 @@ def _runs(length: int, groups: int):
                 raw, bounds = byte_buffer(slice_.column(1))
                 lists = slice_.column(2)
                 own = np.repeat(np.arange(len(slice_)), np.diff(lists.offsets.to_numpy()))
-                low, sizes, cores = (x.to_numpy().astype(np.int64) for x in lists.flatten().flatten())
+                low, sizes = (x.to_numpy().astype(np.int64) for x in lists.flatten().flatten())
                 at = np.repeat(np.arange(len(low)), sizes)
                 starts = low[at] + np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 places, rows = starts + bounds[own[at]], slice_.column(0).to_numpy()[own[at]]
-                parts = cores[at].view(np.uint64) % np.uint64(groups)
+                parts = ByteHashes(raw).between(places, places + length) % np.uint64(groups)
                 order = np.argsort(parts, kind="stable")
                 cuts = np.flatnonzero(np.diff(parts[order])) + 1
                 for same_part in np.split(order, cuts):
@@ -330,7 +332,7 @@ def _repeated_suffixes(sources: DataFrame, blocks: DataFrame, length: int, fan_i
     """The strings in the given blocks of texts that occur more than once there."""
     blocks = saved(blocks, "unclear-blocks")
     groups = (blocks.agg(F.sum("size")).first()[0] or 0) // MERGED_SUFFIXES + 1
-    blocks = blocks.groupBy("row").agg(F.collect_list(F.struct("start", "size", "mark")).alias("blocks"))
+    blocks = blocks.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("blocks"))
     runs = saved(sources.join(blocks, "row").mapInArrow(_runs(length, groups), RUN), "runs")
     found = runs.select("found")
     while (most := runs.groupBy("part").count().agg(F.max("count")).first()[0] or 0) > 1:

@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 
+from podium.llm.common import saved
 from podium.llm.repeated_spans import merge_runs, remove_repeated_spans
+from pyspark.sql import functions as F
 
 
 def test_removal_equals_brute_force(documents):
@@ -34,6 +36,23 @@ def test_removal_equals_brute_force(documents):
     assert remove_repeated_spans(documents([])).count() == 0
 
 
+def test_suffixes_around_a_common_passage_spread_over_the_merges(documents, monkeypatch):
+    tables = {}
+
+    def kept(df, name):
+        tables[name] = saved(df, name)
+        return tables[name]
+
+    monkeypatch.setattr("podium.llm.repeated_spans.saved", kept)
+    monkeypatch.setattr("podium.llm.repeated_spans.MERGED_SUFFIXES", 100)
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = text(260)
+    remove_repeated_spans(documents([(k, text(50) + passage + text(50)) for k in range(60)])).count()
+    sizes = [r.n for r in tables["runs"].groupBy("part").agg(F.sum(F.size("rows")).alias("n")).collect()]
+    assert sum(sizes) > 1000 and max(sizes) < 300
+
+
 def test_merged_runs_are_sorted_with_their_shared_prefixes():
     rng = random.Random(7)
     runs = [sorted(bytes(rng.choices(b"ab", k=6)) for _ in range(rng.randrange(0, 30))) for _ in range(5)]
