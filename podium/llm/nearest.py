@@ -8,7 +8,8 @@ the indexes together retrieve every code within the radius.  These candidates
 are ranked by their real inner products.
 
 The radius is measured on the sample: it covers the true neighbours of sampled
-vectors.  Queries and vectors meet in blocks of bounded size.
+vectors.  Queries and vectors meet in blocks of bounded size.  A query that
+retrieves too few vectors of a block searches it again within larger radii.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def learn_codes(sample: np.ndarray, longest: float, neighbours: int, rounds: int
     if nearest.size:
         own, found = codes.encode(sample[queries], queries=True), codes.encode(sample)[nearest]
         apart = np.bitwise_count(own[:, None] ^ found).sum(axis=2)
-        codes.radius = int(np.percentile(apart, 99))
+        codes.radius = int(np.percentile(apart, 99, method="higher"))
     return codes
 
 
@@ -86,6 +87,19 @@ def within_radius(queries: np.ndarray, codes: np.ndarray, radius: int) -> np.nda
     return found & (np.bitwise_count(queries.copy().view(np.uint64) ^ numbers) <= radius)
 
 
+def retrieve(queries: np.ndarray, codes: np.ndarray, radius: int, others: np.ndarray, wanted: int) -> np.ndarray:
+    """Which codes each query retrieves: those within the radius, or within the next larger one that gives enough.
+
+    ``others`` says which codes a query may find.  Enough are ``wanted`` of them, or all if there are fewer.
+    """
+    found = within_radius(queries, codes, radius) & others
+    enough = np.minimum(others.sum(axis=1), wanted)
+    while len(short := np.flatnonzero(found.sum(axis=1) < enough)):
+        radius += 2
+        found[short] = within_radius(queries[short], codes, radius) & others[short]
+    return found
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
@@ -99,8 +113,10 @@ def _search(codes: BinaryCodes, neighbours: int):
             coded = codes.encode(x)
             for begin in range(0, len(q), 256):
                 part = slice(begin, begin + 256)
-                found = within_radius(codes.encode(q[part], queries=True), coded, codes.radius)
-                scores = np.where(found & (own[part, None] != ids), q[part] @ x.T, -np.inf)
+                found = retrieve(codes.encode(q[part], queries=True), coded, codes.radius, own[part, None] != ids, neighbours)
+                scores = np.full(found.shape, -np.inf)
+                for k, near in enumerate(found):
+                    scores[k, near] = x[near] @ q[begin + k]
                 last = np.partition(scores, -min(neighbours, len(x)), axis=1)[:, -min(neighbours, len(x))]
                 # Equal vectors must tie exactly, so the final scores are summed in one fixed order.
                 row, at = np.nonzero((scores >= last[:, None] - 1e-9) & np.isfinite(scores))
@@ -128,7 +144,8 @@ def nearest_neighbours(
     Both tables have vec_id and embedding; a query never finds the row with its
     own vec_id.  Returns query_id, rank from 1, vec_id and score, nearest first
     and ties by the smaller vec_id.  The codes are fitted to at most ``sample``
-    vectors; all vectors are indexed.  About one neighbour in a hundred is missed.
+    vectors; all vectors are indexed.  About one neighbour in a hundred is missed
+    for another, but a query gets fewer than ``neighbours`` only if there are no more vectors.
 
     Null vectors, null ids, vectors of zeros and those with null or non-finite
     components take no part, nor do vectors shorter or longer than the sample's.
