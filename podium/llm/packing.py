@@ -54,6 +54,21 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def offers_of(lengths: np.ndarray, own: np.ndarray) -> dict[int, tuple[int, ...]]:
+    """One or two of a bin's documents for every total length that they can have.
+
+    Documents of one length are alike, so two of each are enough to find all totals.
+    A bin has few different lengths, as their sum is at most its capacity.
+    """
+    alike: dict[int, list[int]] = {}
+    for i in own.tolist():
+        alike.setdefault(int(lengths[i]), []).append(i)
+    offers: dict[int, tuple[int, ...]] = {length: (same[0],) for length, same in alike.items()}
+    for i, j in combinations([i for same in alike.values() for i in same[:2]], 2):
+        offers.setdefault(int(lengths[i] + lengths[j]), (i, j))
+    return offers
+
+
 def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Move and exchange documents between underfull bins until no bin can be emptied.
 
@@ -67,9 +82,7 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarr
         if np.count_nonzero(fill) <= needed:
             break
         while fill[giver]:
-            own = np.flatnonzero(bins == giver)
-            offers = [(int(lengths[i]), (i,)) for i in own]
-            offers += [(int(lengths[i] + lengths[j]), (i, j)) for i, j in combinations(own[:64], 2)]
+            offers = offers_of(lengths, np.flatnonzero(bins == giver))
             room = capacity - fill
             room[(fill < fill[giver]) | (np.arange(len(fill)) == giver)] = 0
             others = np.flatnonzero(room[bins] > 0)
@@ -78,7 +91,7 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarr
             back = np.concatenate([lengths[others], np.zeros(len(takers), np.int64)])
             space = np.concatenate([room[bins[others]], room[takers]])
             best, step = 0, None
-            for given, documents in offers:
+            for given, documents in offers.items():
                 gain = given - back
                 gain[gain > space] = 0
                 k = int(gain.argmax()) if len(gain) else 0
