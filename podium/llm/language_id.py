@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -152,21 +152,21 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, batch: int = 64
 
 
 def learn_languages(labelled: DataFrame, sample: int = 4000) -> ByteNetwork | None:
-    """Train on one window from each of at most ``sample`` rows with text and lang.
+    """Train on one window from each of at most ``sample`` different texts with a lang.
 
-    The rows and windows are picked by hash, over the whole of the table and of
-    each text.  Returns None if no row has both.
+    Every lang has an equal share of them; what a lang with fewer texts leaves
+    goes to the others.  The texts and windows are picked by hash, over the whole
+    of the table and of each text.  Returns None if no row has both.
     """
     pick = F.xxhash64(F.lit("sample"), "text")
     start = F.pmod(pick, F.greatest(F.char_length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    rows = (
-        labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-        .select("lang", F.substring("text", start, F.lit(WINDOW)).alias("text"), pick.alias("pick"))
-        .orderBy("pick")
-        .limit(sample)
-        .collect()
-    )
-    rows = [row for row in rows if row.text.strip()]
+    window = F.substring("text", start, F.lit(WINDOW))
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").where(window.rlike(r"\S"))
+    labelled = labelled.select("lang", pick.alias("pick"), window.alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("pick")).alias("place")
+    picked = labelled.select("lang", "pick").distinct().select("lang", "pick", place).where(F.col("place") <= sample)
+    picked = picked.orderBy("place", "pick", "lang").limit(sample).select("lang", "pick")
+    rows = labelled.join(F.broadcast(picked), ["lang", "pick"]).dropDuplicates(["lang", "pick"]).orderBy("pick", "lang").collect()
     return train([row.text for row in rows], [row.lang for row in rows]) if rows else None
 
 
