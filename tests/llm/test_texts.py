@@ -7,7 +7,7 @@ import pytest
 
 from podium.llm.components import components
 from podium.llm.decontamination import contamination, find_near, phrases_of, positional_index
-from podium.llm.licences import scan_licences
+from podium.llm.licences import scan_licences, standard_notices
 from podium.llm.line_dedup import LineRuns, drop_repeated_lines
 from podium.llm.near_duplicates import near_duplicates
 from pyspark.sql import functions as F
@@ -159,3 +159,19 @@ def test_licence_notices(documents):
     assert got[5][1:] == ("GPL-3.0", 1.0)
     assert all(got[k] == ([], None, 0.0) for k in (3, 4, None, 900, 901, 902, 903, 904, 905))
     assert scan_licences(documents(docs[:1])).first().licences == []
+
+
+def test_licence_texts_and_notices_within_other_text(documents):
+    notices = standard_notices()
+    wrapped = lambda text, n: re.sub(r"((?:\S+\s+){%d})" % n, r"\1\n", text)
+    docs = [
+        (1, "Copyright 2020 Jane Doe. Released under the MIT License. All the rest is made up."),
+        (2, "Some code\n" + wrapped(notices["GPL-3.0"][1], 7) + "\nmore code"),
+        (3, "This work is licensed under the GNU General Public\nLicense, version 3."),
+        (4, "Title\n" + notices["GPL-2.0"][-1]),
+        (5, notices["MIT"][2]),
+        (6, notices["MIT"][-1] + "\n\n" + notices["Apache-2.0"][-1]),
+        (7, "the software and the license of the work " * 300),
+    ]
+    got = {r.doc_id: r.licences for r in scan_licences(documents(docs)).collect()}
+    assert got == {1: ["MIT"], 2: ["GPL-3.0"], 3: ["GPL-3.0"], 4: ["GPL-2.0"], 5: ["MIT"], 6: ["Apache-2.0", "MIT"], 7: []}
