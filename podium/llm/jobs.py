@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.llm.collocations import find_collocations
+from podium.llm.common import only_result
 from podium.llm.decontamination import contamination
 from podium.llm.language_id import identify_languages, learn_languages
 from podium.llm.licences import scan_licences
@@ -19,6 +21,8 @@ from podium.llm.line_dedup import drop_repeated_lines
 from podium.llm.near_duplicates import near_duplicates
 from podium.llm.nearest import nearest_neighbours
 from podium.llm.packing import pack_documents
+from podium.llm.ranked_search import rank_documents
+from podium.llm.repeated_passages import remove_repeated_passages
 from podium.llm.repeated_spans import remove_repeated_spans
 from podium.llm.token_files import read_documents, write_token_files
 from podium.llm.url_rules import Rule, judge_urls
@@ -99,3 +103,31 @@ def repeated_span_removal(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without byte strings of 200 that also occur elsewhere."""
     left = remove_repeated_spans(_table(spark, tables, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that also occur elsewhere."""
+
+    def build() -> DataFrame:
+        left = remove_repeated_passages(_table(spark, tables, "documents"))
+        return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+    return only_result(spark, build, "kept-words")
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+
+    def build() -> DataFrame:
+        return rank_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+    return only_result(spark, build, "ranked-documents")
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+
+    def build() -> DataFrame:
+        return find_collocations(_table(spark, tables, "documents"))
+
+    return only_result(spark, build, "collocations")
