@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 # Fields of a result record, in the order producers write them.
 RESULT_FIELDS: tuple[tuple[str, str], ...] = (
@@ -41,12 +40,6 @@ AGGREGATE_FIELDS: tuple[tuple[str, str], ...] = (
     ("calculation_time", "timestamp"),
 )
 
-CORRUPT = "_corrupt_record"
-
-
-def ddl(fields: Sequence[tuple[str, str]]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in fields)
-
 
 def value_text(value: Column | str = "value") -> Column:
     """The message value as text, with invalid UTF-8 bytes replaced by U+FFFD."""
@@ -54,19 +47,6 @@ def value_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def decode_json(text: Column, fields: Sequence[tuple[str, str]] | StructType | str, corrupt: bool = False) -> Column:
-    """Parse JSON text into a struct; a broken record gives all-NULL fields.
-
-    With ``corrupt`` the struct also carries ``_corrupt_record``, set to the
-    text whenever some member could not be converted to its field's type.
-    """
-    schema = fields if isinstance(fields, (StructType, str)) else ddl(fields)
-    if corrupt:
-        schema = f"{schema}, {CORRUPT} string"
-        return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return F.from_json(text, schema)
-
-
 def is_one_value(text: Column) -> Column:
     """True when the text is a single JSON value with nothing after it.
 
@@ -88,32 +68,56 @@ def holds_one_object(text: Column) -> Column:
     return member_names(text).isNotNull()
 
 
-def non_text_members(record: Column, fields: Sequence[tuple[str, str]]) -> dict[str, Column]:
-    """For each text field: true when its member holds a JSON number, boolean, object or array.
+# Number types of a VARIANT, as schema_of_variant names them; only whole numbers without fraction or exponent are BIGINT.
+NUMBER_TYPES = r"^(BIGINT|DECIMAL.*|FLOAT|DOUBLE)$"
+NON_FINITE = {"NaN": "nan", "Infinity": "inf", "-Infinity": "-inf"}
+
+
+def with_members(messages: DataFrame, names: Sequence[str], text: Column | None = None) -> DataFrame:
+    """The messages with one more column, ``_members``: the named top-level members of each value.
 
-    ``record`` is the VARIANT parse of the message (``F.try_parse_json``).
-    ``from_json`` renders such members as text, so their JSON type is read
-    from the VARIANT.  A missing member, a JSON null and a record that does
-    not parse give false.
+    It is a struct of VARIANTs, which keep each member's own JSON type, and NULL
+    unless the value is one JSON object with nothing after it.  A name that
+    occurs twice gives its last value.  Each value is parsed once: standing in an
+    array, a second value makes the array longer and other text breaks it.  Only
+    a value with a bracket could close the array itself, and is parsed again.
     """
-    flags = {}
-    for name, kind in fields:
-        if kind != "string":
-            continue
-        member_type = F.schema_of_variant(F.try_variant_get(record, f"$.{name}", "variant"))
-        flags[name] = F.coalesce(~member_type.isin("STRING", "VOID"), F.lit(False))
-    return flags
+    schema = f"array<struct<{', '.join(f'`{name}` variant' for name in names)}>>"
+    staged = messages.withColumn("_text", value_text("value") if text is None else text)
+    wrapped = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
+    staged = staged.withColumn("_array", F.from_json(wrapped, schema, {"allowSingleQuotes": "false"}))
+    alone = (F.size("_array") == 1) & (~F.contains("_text", F.lit("]")) | is_one_value(F.col("_text")))
+    return staged.withColumn("_members", F.when(alone, F.get("_array", F.lit(0)))).drop("_text", "_array")
 
 
-def is_json_object(text: Column, record: Column) -> Column:
-    """True when the text is one JSON object.
+def member(name: str, kind: str, record: str = "_members") -> Column:
+    """A member as ``kind``, or NULL if its JSON type doesn't fit.
 
-    The VARIANT parse answers this for almost every record; only a record it
-    rejects (an object with a repeated member name) is checked again with
-    ``json_object_keys``.
+    Text must be a string, an integer must be written without quotes, fraction or
+    exponent and fit its range, a double may also be the string NaN or Infinity,
+    and a timestamp is a string that names an instant.
     """
-    is_object = F.when(record.isNotNull(), F.schema_of_variant(record).startswith("OBJECT"))
-    return is_one_value(text) & is_object.otherwise(F.json_object_keys(text).isNotNull())
+    value = F.col(record).getField(name)
+    json_type = F.schema_of_variant(value)
+    if kind in ("int", "bigint"):
+        return F.when(json_type == "BIGINT", F.try_variant_get(value, "$", kind))
+    text = F.when(json_type == "STRING", F.try_variant_get(value, "$", "string"))
+    if kind == "string":
+        return text
+    if kind == "timestamp":
+        return text.try_cast("timestamp")
+    words = F.coalesce(*[F.when(text == word, F.lit(float(number))) for word, number in NON_FINITE.items()])
+    return F.when(json_type.rlike(NUMBER_TYPES), F.try_variant_get(value, "$", "double")).otherwise(words)
+
+
+def is_mistyped(fields: Sequence[tuple[str, str]]) -> Column:
+    """True when some member is there, isn't null, and doesn't fit its field."""
+    out = F.lit(False)
+    for name, kind in fields:
+        value = F.col("_members").getField(name)
+        there = F.coalesce(F.schema_of_variant(value) != "VOID", F.lit(False))
+        out = out | (there & member(name, kind).isNull())
+    return out
 
 
 def message_status(value: Column, readable: Column, mistyped: Column) -> Column:
@@ -127,13 +131,6 @@ def message_status(value: Column, readable: Column, mistyped: Column) -> Column:
     )
 
 
-def _any(flags: Sequence[Column]) -> Column:
-    out = F.lit(False)
-    for flag in flags:
-        out = out | flag
-    return out
-
-
 def decode_messages(
     messages: DataFrame,
     fields: Sequence[tuple[str, str]] = RESULT_FIELDS,
@@ -144,49 +141,30 @@ def decode_messages(
 
     Fields of an empty or malformed message are all NULL.
     """
-    text = value_text("value")
-    staged = messages.select(
-        *[F.col(c) for c in keep],
-        F.col("key").cast("string").alias("key"),
-        F.col("value").alias("_value"),
-        text.alias("_text"),
-    ).select(
-        "*",
-        decode_json(F.col("_text"), fields, corrupt=True).alias("_parsed"),
-        F.try_parse_json(F.col("_text")).alias("_record"),
-    )
-    flags = non_text_members(F.col("_record"), fields)
-    staged = staged.select(
-        "*",
-        F.coalesce(is_json_object(F.col("_text"), F.col("_record")), F.lit(False)).alias("_readable"),
-        *[flag.alias(f"_non_text_{name}") for name, flag in flags.items()],
-    )
-    readable = F.col("_readable")
-    out = [F.col(c) for c in keep] + [F.col("key")]
-    for name, _ in fields:
-        usable = readable & ~F.col(f"_non_text_{name}") if name in flags else readable
-        out.append(F.when(usable, F.col("_parsed").getField(name)).alias(name))
+    out = [*keep, F.col("key").cast("string").alias("key")]
+    out += [member(name, kind).alias(name) for name, kind in fields]
     if with_status:
-        mistyped = F.col("_parsed").getField(CORRUPT).isNotNull() | _any([F.col(f"_non_text_{n}") for n in flags])
-        out.append(message_status(F.col("_value"), readable, mistyped).alias("status"))
-    return staged.select(*out)
+        out.append(message_status(F.col("value"), F.col("_members").isNotNull(), is_mistyped(fields)).alias("status"))
+    return with_members(messages, [name for name, _ in fields]).select(*out)
 
 
 def with_status(messages: DataFrame, fields: Sequence[tuple[str, str]] = RESULT_FIELDS) -> DataFrame:
     """The messages unchanged, plus the ``status`` their decoding would get."""
-    text = value_text("value")
-    record = F.try_parse_json(text)
-    parsed = decode_json(text, fields, corrupt=True)
-    mistyped = parsed.getField(CORRUPT).isNotNull() | _any(list(non_text_members(record, fields).values()))
-    readable = F.coalesce(is_json_object(text, record), F.lit(False))
-    status = message_status(F.col("value"), readable, mistyped)
-    return messages.withColumn("status", status)
+    status = message_status(F.col("value"), F.col("_members").isNotNull(), is_mistyped(fields))
+    return with_members(messages, [name for name, _ in fields]).select(*messages.columns, status.alias("status"))
+
 
+def number_as_written(name: str) -> Column:
+    """The digits of a number member as the message has them; NULL if the member is no number.
 
-def number_as_written(text: Column, name: str) -> Column:
-    """The digits of a number member as the message has them; NULL if the member is no number."""
-    found = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(found != "", found)
+    Members of nested objects may have the same name, so the digits must give the
+    member's value; of several such, the last ones count.
+    """
+    value = F.col("_members").getField(name)
+    number = F.when(F.schema_of_variant(value).rlike(NUMBER_TYPES), F.try_variant_get(value, "$", "double"))
+    written = F.regexp_extract_all(value_text("value"), F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda digits: digits.try_cast("double") == number)
+    return F.when(number.isNotNull(), F.try_element_at(same, F.lit(-1)))
 
 
 def decode_fields(
@@ -199,18 +177,12 @@ def decode_fields(
 
     This is the narrow decode used on streams: only the named members are
     converted, and a broken, empty or NULL value gives all-NULL fields.  Text
-    fields in ``numbers_as_written`` keep the digits of a number member, which
-    the JSON parser would write anew.
+    fields in ``numbers_as_written`` also take numbers, with the digits they have.
     """
-    text = value_text("value")
-    parsed = F.when(is_one_value(text), decode_json(text, fields))
-    exact = {name: number_as_written(text, name).alias(f"_{name}") for name in numbers_as_written}
-    out = []
-    for name, _ in fields:
-        value = F.col("_m").getField(name)
-        if name in exact:
-            value = F.when(value.isNotNull(), F.coalesce(F.col(f"_{name}"), value))
+    out = [*keep]
+    for name, kind in fields:
+        value = member(name, kind)
+        if name in numbers_as_written:
+            value = F.coalesce(value, number_as_written(name))
         out.append(value.alias(name))
-    return messages.select(*[F.col(c) for c in keep], parsed.alias("_m"), *exact.values()).select(
-        *[F.col(c) for c in keep], *out
-    )
+    return with_members(messages, [name for name, _ in fields]).select(*out)

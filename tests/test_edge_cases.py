@@ -134,3 +134,19 @@ def test_career_spans_equal_a_plain_pass(spark, sf, odd):
         }
         got = {(r[0], r[1]): tuple(r[2:]) for r in table_jobs.athlete_career_span(spark, folder).collect()}
         assert got == want
+
+
+def test_only_top_level_members_count(spark):
+    # Made-up message values with repeated names, nested objects and other text after the object.
+    values = [
+        '{"x":{"avg_height":5},"avg_height":170.10}',
+        '{"avg_height":"7.0","x":{"avg_height":5}}',
+        '{"sport":5,"sport":6}',
+        '{"athlete_id":5} junk',
+        '{"athlete_id":5,"sport":[1]}',
+    ]
+    rows = spark.createDataFrame([(k, x.encode(), None) for k, x in enumerate(values)], "offset long, value binary, key binary")
+    heights = decode_fields(rows, [("avg_height", "string")], numbers_as_written=["avg_height"]).collect()
+    assert [r[0] for r in heights] == ["170.10", "7.0", None, None, None]
+    got = decode_messages(rows, [("sport", "string"), ("athlete_id", "int")], keep=["offset"]).collect()
+    assert [tuple(r)[2:] for r in got[2:]] == [(None, None, "mistyped"), (None, None, "malformed"), (None, 5, "mistyped")]
