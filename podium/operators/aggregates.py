@@ -65,7 +65,7 @@ def joined_means(facts: DataFrame, dim: DataFrame, spec: MeansSpec, broadcast_ro
     )
 
 
-def means_state(facts: DataFrame, dim: DataFrame, spec: MeansSpec) -> DataFrame:
+def means_state(facts: DataFrame, dim: DataFrame, spec: MeansSpec, rows: str | None = None) -> DataFrame:
     """Per group: sum and count of each parsed measure over the joined result rows.
 
     Facts are first reduced to one row per (join key, fact-side group keys)
@@ -73,7 +73,8 @@ def means_state(facts: DataFrame, dim: DataFrame, spec: MeansSpec) -> DataFrame:
     aggregate, so an athlete holding a large share of all results shrinks to
     a handful of rows before any shuffle.  The join then carries counts, and
     each sum is ``sum(value * n)``.  Sums and counts add up across inputs, so
-    the state of new rows can be merged into an earlier state.
+    the state of new rows can be merged into an earlier state.  With ``rows``
+    a column of that name counts the joined rows of each group.
     """
     fact_cols = [F.col(quote_name(spec.join_key))] + [
         F.col(quote_name(k.column)).alias(k.name) for k in spec.keys if k.side == "fact"
@@ -87,6 +88,8 @@ def means_state(facts: DataFrame, dim: DataFrame, spec: MeansSpec) -> DataFrame:
         value = F.col(f"m_{m}").cast("double")
         aggs.append(F.sum(value * F.col("n")).alias(f"sum_{m}"))
         aggs.append(F.sum(F.when(value.isNotNull(), F.col("n")).otherwise(F.lit(0))).alias(f"count_{m}"))
+    if rows is not None:
+        aggs.append(F.sum("n").alias(rows))
     return joined.groupBy(*[F.col(quote_name(k)) for k in spec.key_names()]).agg(*aggs)
 
 
@@ -102,9 +105,10 @@ def merge_states(states: Sequence[DataFrame], spec: MeansSpec) -> DataFrame:
     return merged.groupBy(*[F.col(quote_name(k)) for k in spec.key_names()]).agg(*aggs)
 
 
-def means_from_state(state: DataFrame, spec: MeansSpec) -> DataFrame:
-    """Means from a sum-and-count state; NULL where no value was readable."""
+def means_from_state(state: DataFrame, spec: MeansSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Means from a sum-and-count state, with its ``keep`` columns; NULL where no value was readable."""
     return state.select(
+        *keep,
         *[F.col(quote_name(k)) for k in spec.key_names()],
         *[
             F.when(F.col(f"count_{m}") > 0, F.col(f"sum_{m}") / F.col(f"count_{m}")).alias(f"avg_{m}")
