@@ -8,15 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.text import quote_name
-from podium.operators.joins import fits
+from podium.operators.joins import join_dimension
 from podium.operators.transforms import validated_dimension
 from podium.spec import MeansSpec
 
 
-#: Tasks that share one athlete's facts in a streaming join without a broadcast.
-SPREAD = 16
-
-
 def group_means(df: DataFrame, keys: Sequence[str], measures: Sequence[str], prefix: str = "avg_") -> DataFrame:
     """Mean of each measure per key as ``avg_<measure>``; each mean skips its own NULLs.
 
@@ -34,30 +30,13 @@ def joined_means(facts: DataFrame, dim: DataFrame, spec: MeansSpec, broadcast_ro
 
     This is the direct form, used on streams: one joined row per fact and
     matching dimension row, then a grouped mean.
-
-    When the dimension is broadcast, it drops NULL keys and the keys are
-    matched null-safely, which joins exactly the same rows as a plain
-    equality.  A plain equality makes the optimizer add a not-NULL filter on
-    the fact key, and when that key is decoded from a message (``from_json``)
-    the filter decodes every message a second time.  Without a broadcast the
-    plain equality stays, so NULL keys are dropped before the shuffle instead
-    of meeting in one partition.
     """
     d = validated_dimension(dim, spec).where(F.col(quote_name(spec.join_key)).isNotNull())
     d = d.withColumnRenamed(spec.join_key, "_dim_key")
     fact_cols = [F.col(quote_name(spec.join_key))] + [
         F.col(quote_name(k.column)).alias(k.name) for k in spec.keys if k.side == "fact"
     ]
-    f = facts.select(fact_cols)
-    key = f[quote_name(spec.join_key)]
-    if broadcast_rows is not None and fits(d, broadcast_rows):
-        joined = f.join(F.broadcast(d), key.eqNullSafe(d["_dim_key"]))
-    else:
-        # Facts of one athlete go to SPREAD tasks, each with a copy of the dimension's rows, since
-        # a stream's plan can't split a large partition while it runs.
-        f = f.withColumn("_part", F.floor(F.rand() * SPREAD).cast("int"))
-        d = d.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-        joined = f.join(d, (f[quote_name(spec.join_key)] == d["_dim_key"]) & (F.col("_part") == F.col("_copy")))
+    joined = join_dimension(facts.select(fact_cols), d, spec.join_key, "_dim_key", broadcast_rows)
     out = group_means(joined, spec.key_names(), [f"m_{m}" for m in spec.measures], prefix="")
     return out.select(
         *[F.col(quote_name(k)) for k in spec.key_names()],

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.text import quote_name
@@ -134,46 +134,62 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 SOURCE_FILE = "_source_file"
-ROW_HASH = "_row_hash"
+ROW_HASHES = ["_row_hash", "_row_hash2"]
 
 
-def _row_hash(columns: Sequence[str]):
-    """A 64-bit hash of every column, equal for rows that are equal (NULL included)."""
-    return F.xxhash64(*[F.col(quote_name(c)) for c in columns])
+def _row_hashes(columns: Sequence[str]) -> dict[str, Column]:
+    """128 bits of hashes over every column, which tell different rows apart; NULL equals NULL."""
+    names = [F.col(quote_name(c)) for c in columns]
+    return dict(zip(ROW_HASHES, (F.xxhash64(*names), F.xxhash64(F.lit("second"), *names)), strict=True))
 
 
-def _merge_batch(spark: SparkSession, lake: str, table: str, normalize: bool):
-    """``foreachBatch`` function: append bronze, and add to silver only rows it lacks."""
+def _take_batch(lake: str, table: str):
+    """``foreachBatch`` function: append bronze, and record which files the batch read."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def take(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            batch.drop(SOURCE_FILE).write.mode("overwrite").parquet(f"{lake}/bronze/{table}/batch_id={batch_id}")
             batch.select(F.col(SOURCE_FILE).alias("file")).distinct().write.mode("overwrite").parquet(
                 f"{lake}/_processed/{table}/batch_id={batch_id}"
             )
-            rows = batch.drop(SOURCE_FILE)
-            rows.write.mode("overwrite").parquet(f"{lake}/bronze/{table}/batch_id={batch_id}")
-            fresh = silver_rows(rows, normalize).withColumn(ROW_HASH, _row_hash(rows.columns))
-            silver_path = f"{lake}/silver/{table}"
-            existing = _existing(spark, silver_path)
-            if existing is not None:
-                # Only earlier rows whose whole-row hash occurs in this batch can
-                # repeat one of its rows; the hash set is bounded by the batch, so
-                # silver is filtered while scanned instead of shuffled in full.
-                hashes = fresh.select(ROW_HASH).distinct()
-                earlier = (
-                    existing.where(F.col("batch_id") != batch_id)
-                    .drop("batch_id")
-                    .withColumn(ROW_HASH, _row_hash(rows.columns))
-                    .join(hashes, ROW_HASH, "left_semi")
-                )
-                same = [fresh[quote_name(c)].eqNullSafe(earlier[quote_name(c)]) for c in fresh.columns]
-                fresh = fresh.join(earlier, same, "left_anti")
-            fresh.drop(ROW_HASH).write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
-    return merge
+    return take
+
+
+def extend_silver(spark: SparkSession, lake: str, table: str, normalize: bool = True) -> None:
+    """Add what bronze got since the last run to silver, without the rows that silver has.
+
+    Silver rows are known by their hashes, kept in a narrow table beside it, so
+    earlier rows are neither read nor compared again, however many files came.
+    A run writes one folder, named by the last bronze batch it covers; a run
+    that was stopped is repeated by the next one and replaces it.
+    """
+    bronze, silver = _existing(spark, f"{lake}/bronze/{table}"), f"{lake}/silver/{table}"
+    known = _existing(spark, f"{lake}/_silver_hashes/{table}")
+    written = _existing(spark, silver)
+    through = -1 if written is None else _max_batch(written)
+    if bronze is None:
+        return
+    fresh = bronze.where(F.col("batch_id") > through)
+    last = _max_batch(fresh)
+    if last < 0:
+        return
+    fresh = silver_rows(fresh.drop("batch_id"), normalize)
+    fresh = fresh.withColumns(_row_hashes(fresh.columns))
+    if known is not None:
+        # The new side is the small one: it finds its repeats in one scan of the hashes.
+        repeats = known.where(F.col("batch_id") <= through).join(fresh.select(*ROW_HASHES), ROW_HASHES, "left_semi")
+        fresh = fresh.join(repeats.select(*ROW_HASHES), ROW_HASHES, "left_anti")
+    fresh.persist()
+    try:
+        # Hashes go first: without their rows in silver they are beyond what the next run counts as known.
+        fresh.select(*ROW_HASHES).write.mode("overwrite").parquet(f"{lake}/_silver_hashes/{table}/batch_id={last}")
+        fresh.drop(*ROW_HASHES).write.mode("overwrite").parquet(f"{silver}/batch_id={last}")
+    finally:
+        fresh.unpersist()
 
 
 def incremental_refresh(
@@ -189,12 +205,12 @@ def incremental_refresh(
     A file stream per table, with its checkpoint under ``<lake>/_checkpoints``,
     records which files each run processed, so a rerun after a stop neither
     skips nor repeats a file.  A micro-batch takes at most ``files_per_batch``
-    files, which bounds the work a retry repeats.  Each micro-batch writes its own bronze and
-    silver folder (``batch_id=<n>``), replacing an earlier attempt, and adds
-    to silver only normalized rows that no earlier batch holds, and records
-    which files the batch read under ``_processed``.  Gold then folds in the
-    new silver rows (``fold_gold``) once both tables have rows; until then
-    the result is None.
+    files, which bounds the work a retry repeats.  Each micro-batch writes its own bronze
+    folder (``batch_id=<n>``), replacing an earlier attempt, and records which
+    files it read under ``_processed``.  Silver then gets the new rows that it
+    lacks, once for all micro-batches (``extend_silver``), and gold folds in the
+    new silver rows (``fold_gold``) once both tables have rows; until then the
+    result is None.
     """
     present = check_landing(spark, lake, tables, require_all=False)
     for table in present:
@@ -207,12 +223,13 @@ def incremental_refresh(
             .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
         )
         query = (
-            stream.writeStream.foreachBatch(_merge_batch(spark, lake, table, normalize))
+            stream.writeStream.foreachBatch(_take_batch(lake, table))
             .option("checkpointLocation", f"{lake}/_checkpoints/{table}")
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
+        extend_silver(spark, lake, table, normalize)
     return fold_gold(spark, lake, spec)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.aggregates import latest_per_group
-from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from podium.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from podium.operators.transforms import filter_numeric
 from podium.sources.messages import AGGREGATE_FIELDS, RESULT_FIELDS, decode_fields, with_status
 from podium.sources.storage import new_work_folder
@@ -34,6 +34,7 @@ from podium.streaming.sinks import BatchTableSink, ConsoleSink, FanOut, TopicSin
 
 INPUT_TOPIC = "athlete_event_results"
 OUTPUT_TOPIC = "aggregated_results"
+BATCH_RECORDS = 5_000_000
 MEANS_COLUMNS = STREAM_SPEC.output_columns()
 MEANS_SCHEMA = (
     "sport string, medal string, sex string, country_noc string, "
@@ -61,11 +62,11 @@ def segmented_copy(spark: SparkSession, source: Topic, work: str, records_per_se
 def in_batches(spark: SparkSession, source: Topic, work: str, batches: int = 8) -> tuple[Topic, int]:
     """A segmented copy of ``source`` and the per-batch cap that reads it in about ``batches`` micro-batches.
 
-    The cap follows the topic's size, so the number of micro-batches stays
-    the same at any scale.
+    A micro-batch never takes more than BATCH_RECORDS, so long topics take more
+    micro-batches and not larger ones.
     """
     records = source.read(spark).count()
-    cap = max(1, math.ceil(records / batches))
+    cap = min(max(1, math.ceil(records / batches)), BATCH_RECORDS)
     return segmented_copy(spark, source, work, cap), cap
 
 
@@ -111,9 +112,13 @@ def stream_means_finite(spark: SparkSession, tables: str) -> DataFrame:
     return _run_means(spark, tables, "stream-means-finite", dataclasses.replace(STREAM_SPEC, finite_only=True))
 
 
-def stream_means_deduplicated(spark: SparkSession, tables: str) -> DataFrame:
-    """Running means where a message repeated with the same key and value counts once."""
-    return _run_means(spark, tables, "stream-means-dedup", dedupe=True)
+def stream_means_deduplicated(spark: SparkSession, tables: str, state_partitions: int | None = None) -> DataFrame:
+    """Running means where a message repeated with the same key and value counts once.
+
+    The state remembers every message, so its partitions follow the topic's size:
+    as many as the session shuffles to, unless ``state_partitions`` says otherwise.
+    """
+    return _run_means(spark, tables, "stream-means-dedup", dedupe=True, state_partitions=state_partitions)
 
 
 def stream_means_capped_intake(spark: SparkSession, tables: str, cap: int = 50) -> DataFrame:
@@ -182,15 +187,15 @@ def replay_and_stream_means(spark: SparkSession, tables: str) -> DataFrame:
     return run.table_means().select(*MEANS_COLUMNS)
 
 
-def enrich_result_stream(spark: SparkSession, tables: str) -> DataFrame:
+def enrich_result_stream(
+    spark: SparkSession, tables: str, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Each streamed result joined to the validated dimension, appended as micro-batches arrive."""
     work = new_work_folder(spark, "enrich-stream")
     facts = message_facts(input_topic(tables).read_stream(spark))
-    dim = filter_numeric(read_table(spark, tables, "athlete_bio"), ["height", "weight"], "float").select(
-        F.col("athlete_id").alias("bio_id"), "sex", "height", "weight"
-    )
-    dim = bounded_broadcast(dim, DEFAULT_BROADCAST_ROWS)
-    joined = facts.join(dim, facts["athlete_id"] == dim["bio_id"]).select(
+    dim = filter_numeric(read_table(spark, tables, "athlete_bio"), ["height", "weight"], "float")
+    dim = dim.where("athlete_id IS NOT NULL").select(F.col("athlete_id").alias("bio_id"), "sex", "height", "weight")
+    joined = join_dimension(facts, dim, "athlete_id", "bio_id", broadcast_rows).select(
         "athlete_id", "sport", "medal", "sex", "country_noc", "height", "weight"
     )
     out = f"{work}/enriched"

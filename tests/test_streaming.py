@@ -13,6 +13,8 @@ from podium.sources.topics import Topic
 from podium.streaming.running import start_running_means
 from podium.streaming.sinks import BatchTableSink, FanOut, TopicSink
 
+from .conftest import same_rows
+
 DECIMAL = re.compile(r" *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *")
 WORDS = re.compile(r" *[+-]?(nan|inf|infinity) *", re.IGNORECASE)
 
@@ -292,3 +294,8 @@ def test_empty_topic_gives_empty_means(spark, sf, tmp_path):
     out = run.table_means().select(*MEANS_COLUMNS)
     assert out.count() == 0
     assert out.columns == MEANS_COLUMNS
+
+
+def test_enrichment_is_the_same_without_a_broadcast(spark, odd):
+    broadcast = stream_jobs.enrich_result_stream(spark, odd).collect()
+    assert same_rows(stream_jobs.enrich_result_stream(spark, odd, broadcast_rows=0).collect(), broadcast) and broadcast
