@@ -53,8 +53,12 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 
 def line_deduplication(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without the lines that many documents share."""
-    kept = drop_repeated_lines(_table(spark, tables, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+    def build() -> DataFrame:
+        kept = drop_repeated_lines(_table(spark, tables, "documents").select("doc_id", "text"))
+        return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+    return only_result(spark, build, "kept-lines")
 
 
 def language_identification(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,7 +94,7 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share four fifths of their runs of four words, and which one to keep."""
-    return near_duplicates(_table(spark, tables, "documents"), shingle_words=4)
+    return only_result(spark, lambda: near_duplicates(_table(spark, tables, "documents"), shingle_words=4), "groups")
 
 
 def licence_notices(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,6 +29,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8  # of each width
 WINDOW = 512
 UNDETERMINED = "und"
+RANKED_PARTS = 64
 
 
 def windows(raw: np.ndarray, bounds: np.ndarray, length: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,13 +58,16 @@ class ByteNetwork:
     output_bias: np.ndarray
 
     def features(self, data: np.ndarray, length: int = WINDOW) -> np.ndarray:
-        """The largest response of each filter in each window."""
+        """The largest response of each filter in each window, over the places where all of it is inside."""
         following = np.concatenate([data, np.zeros(max(WIDTHS), np.uint8)]).astype(np.int64)
         pairs = following[:-1] * 256 + following[1:]
         starts, ends = self._pair_tables
         responses = np.take(starts, pairs[: len(data)], axis=0)
         responses[:, FILTERS:] += np.take(ends, pairs[2 : len(data) + 2], axis=0)
-        pooled = responses.reshape(-1, length, len(self.biases)).max(axis=1)
+        responses = responses.reshape(-1, length, len(self.biases))
+        for k, width in enumerate(WIDTHS):  # further on, filters would read the next window's bytes
+            responses[:, length - width + 1 :, k * FILTERS : (k + 1) * FILTERS] = -np.inf
+        pooled = responses.max(axis=1)
         return np.maximum(pooled + self.biases, 0)
 
     @property
@@ -163,8 +167,11 @@ def learn_languages(labelled: DataFrame, sample: int = 4000) -> ByteNetwork | No
     window = F.substring("text", start, F.lit(WINDOW))
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").where(window.rlike(r"\S"))
     labelled = labelled.select("lang", pick.alias("pick"), window.alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("pick")).alias("place")
-    picked = labelled.select("lang", "pick").distinct().select("lang", "pick", place).where(F.col("place") <= sample)
+    picked = labelled.select("lang", "pick").distinct()
+    # First within parts of a language, so that no task ranks all its texts.
+    for group in (["lang", F.pmod("pick", F.lit(RANKED_PARTS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("pick"))
+        picked = picked.withColumn("place", place).where(F.col("place") <= sample)
     picked = picked.orderBy("place", "pick", "lang").limit(sample).select("lang", "pick")
     rows = labelled.join(F.broadcast(picked), ["lang", "pick"]).dropDuplicates(["lang", "pick"]).orderBy("pick", "lang").collect()
     return train([row.text for row in rows], [row.lang for row in rows]) if rows else None

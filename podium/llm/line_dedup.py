@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.common import ascii_lower, saved
+from podium.llm.common import ascii_lower, only_result, saved
+from podium.llm.placed import PLACE, placed_rows
 
 BLANKS = " \t\n\x0b\f\r"
 FAN_OUT = 4
@@ -92,34 +93,11 @@ def drop_repeated_lines(
     doc_id and text count as one document, other rows as one each; all rows with
     the largest doc_id keep the line, and a null doc_id comes before all others.
     """
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc")
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    # A row is found again by its id and text, so only hashes and line numbers are kept and shuffled.
-    row = [doc, F.xxhash64("text").alias("text_hash")]
-    placed = docs.select(*row, F.posexplode(F.transform(lines, line_key)).alias("line_no", "key"))
-    placed = placed.where(F.char_length("key") >= min_chars)
-    placed = saved(placed.select("doc", "text_hash", "line_no", *_hashes(F.col("key"))), "long-lines")
-
-    cuts = docs.select(doc).agg(F.percentile_approx("doc", [k / batches for k in range(1, batches + 1)]))
-    cuts = sorted(set(cuts.first()[0] or []), reverse=True)[1:]
-    batch = sum((F.when(F.col("doc") <= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    held = placed.select(batch.alias("batch"), "doc", "text_hash", *HASH).distinct()
-    counts = held.groupBy("batch", *HASH).agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc").alias("last_doc"))
-    counts = saved(counts, "line-counts")
-    runs = LineRuns(min_docs)
-    for k in range(len(cuts) + 1):
-        runs.add(counts.where(F.col("batch") == k).drop("batch"))
-    repeated = saved(runs.repeated(), "repeated-lines")
-
-    dropped = (
-        placed.join(repeated, HASH)
-        .where("doc <> last_doc")
-        .groupBy("doc", "text_hash")
-        .agg(F.collect_set("line_no").alias("dropped"))
-    )
-    rows = docs.select(F.struct("*").alias("row"), *row)
-    rows = rows.join(saved(dropped, "dropped-lines"), ["doc", "text_hash"], "left")
-    rows = rows.select("row", "dropped", F.split(F.coalesce("row.text", F.lit("")), "\n", -1).alias("lines"))
+    # Rows stay in a placed copy; only line hashes and the numbers of dropped lines are shuffled.
+    rows = placed_rows(docs, "documents")
+    dropped = only_result(docs.sparkSession, lambda: _dropped_lines(rows, min_chars, min_docs, batches), "dropped-lines")
+    rows = rows.join(dropped, PLACE, "left")
+    rows = rows.select(F.col("doc").alias("row"), "dropped", F.split(F.coalesce("doc.text", F.lit("")), "\n", -1).alias("lines"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("dropped", F.array().cast("array<int>")))
     text = F.array_join(F.transform(left, lambda k: F.get("lines", k)), "\n")
     return rows.select(
@@ -129,3 +107,25 @@ def drop_repeated_lines(
         .withField("n_dropped", F.coalesce(F.size("dropped"), F.lit(0)).cast("long"))
         .alias("row")
     ).select("row.*")
+
+
+def _dropped_lines(rows: DataFrame, min_chars: int, min_docs: int, batches: int) -> DataFrame:
+    """The numbers of the lines that go, for each placed row that loses any."""
+    doc = F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc")
+    lines = F.split(F.coalesce("doc.text", F.lit("")), "\n", -1)
+    found = rows.select(*PLACE, doc, F.xxhash64("doc.text").alias("text_hash"), F.posexplode(F.transform(lines, line_key)).alias("line_no", "key"))
+    found = found.where(F.char_length("key") >= min_chars)
+    found = saved(found.select(*PLACE, "doc", "text_hash", "line_no", *_hashes(F.col("key"))), "long-lines")
+
+    cuts = rows.select(doc).agg(F.percentile_approx("doc", [k / batches for k in range(1, batches + 1)]))
+    cuts = sorted(set(cuts.first()[0] or []), reverse=True)[1:]
+    batch = sum((F.when(F.col("doc") <= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    held = found.select(batch.alias("batch"), "doc", "text_hash", *HASH).distinct()
+    counts = held.groupBy("batch", *HASH).agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc").alias("last_doc"))
+    counts = saved(counts, "line-counts")
+    runs = LineRuns(min_docs)
+    for k in range(len(cuts) + 1):
+        runs.add(counts.where(F.col("batch") == k).drop("batch"))
+    repeated = saved(runs.repeated(), "repeated-lines")
+    gone = found.join(repeated, HASH).where("doc <> last_doc")
+    return gone.groupBy(*PLACE).agg(F.collect_set("line_no").alias("dropped"))

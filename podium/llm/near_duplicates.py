@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.common import saved
 from podium.llm.components import components
+from podium.llm.placed import PLACE, placed
 from podium.llm.shingles import mix, shingle_sets, text_slices
 from podium.sources.storage import ship_package
 
@@ -139,10 +140,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select("doc_id", "text")
+    docs = placed(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "texts")
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = saved(
-        docs.mapInArrow(
+        docs.select("doc_id", "text").mapInArrow(
             _signatures(shingle_words),
             f"doc_id {kind}, n_shingles long, digest long, digest2 long, bands array<long>, "
             + ", ".join(f"{k} long" for k in OUTLINE),
@@ -165,7 +166,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = banded.join(saved(shared.drop("size"), "shared-bands"), ["band", "key"])
     members = saved(members.join(heads.select("doc_id", "n_shingles", *OUTLINE), "doc_id"), "band-members")
 
-    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Only ids are shuffled to find the candidates' texts.
+    places = docs.select(*PLACE, "doc_id").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = docs.join(saved(places.select(*PLACE), "candidates"), PLACE, "left_semi").select("doc_id", "text")
     texts = saved(texts, "candidate-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm.common import work_folder
+from podium.llm.common import only_result, work_folder
 
 #: What tells the numbered rows of a placed copy apart.
 PLACE = ["part", "row"]
@@ -48,3 +49,21 @@ def placed(df: DataFrame, name: str, order: str = "row") -> DataFrame:
     copy = _colocating(spark).table(table)
     spark.sql(f"DROP TABLE {table}")  # its files stay, since it was given a path
     return copy
+
+
+def placed_rows(docs: DataFrame, name: str) -> DataFrame:
+    """A placed copy of whole rows, each in the column ``doc``, so that no name of theirs can clash."""
+    return placed(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
+def without_documents(docs: DataFrame, find: Callable[[], DataFrame], name: str) -> DataFrame:
+    """docs without the rows whose doc_id ``find`` returns; only ids are shuffled.
+
+    All other tables that ``find`` saves are deleted.
+    """
+    rows = placed_rows(docs, name)
+
+    def dropped() -> DataFrame:
+        return rows.select(*PLACE, "doc.doc_id").join(find().select("doc_id"), "doc_id", "left_semi").select(*PLACE)
+
+    return rows.join(only_result(docs.sparkSession, dropped, f"{name}-dropped"), PLACE, "left_anti").select("doc.*")
