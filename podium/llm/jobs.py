@@ -105,8 +105,12 @@ def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
 
 def repeated_span_removal(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without byte strings of 200 that also occur elsewhere."""
-    left = remove_repeated_spans(_table(spark, tables, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+    def build() -> DataFrame:
+        left = remove_repeated_spans(_table(spark, tables, "documents"))
+        return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+    return only_result(spark, build, "kept-bytes")
 
 
 def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,28 +4,28 @@ Each task sorts suffixes of its texts and front-codes them: a suffix is stored a
 the length of the prefix it shares with the one before, and the rest.  These runs
 are exchanged and merged by a loser tree.  The tree knows how long a prefix each
 suffix shares with the last one it gave out, and compares two suffixes only
-beyond it.  Suffixes that share ``length`` bytes with a neighbour in the merged
-order begin a repeated string.
+beyond it.  Suffixes that equal a neighbour in the merged order are repeated, and
+only these are removed.
 
-Few suffixes need that.  Every string of ``length`` bytes has an anchor, the place
-in it whose next GRAM bytes have the least hash, and equal strings have it at the
-same distance.  Strings with one anchor follow each other and form a stretch.
+Hashes keep all others out of the sort.  Every string of ``length`` bytes has an
+anchor, the place in it whose next GRAM bytes have the least hash, and equal strings
+have it at the same distance.  Strings with one anchor follow each other and form a
+stretch, about two for every ``length`` bytes of text.
 
-* A stretch that occurs twice as a whole needs no sort: all its strings repeat.
-* A stretch whose anchor bytes occur in no other stretch has no repeated string.
-* The others are cut into blocks of STEP strings, which are told apart in the same
-  way by the core of bytes that all strings of a block share.  Only blocks that are
-  still unclear have their suffixes sorted.
+* A stretch whose anchor bytes occur nowhere else has no repeated string.
+* A stretch that seems to occur twice as a whole is sorted as one suffix.
+* Of any other, the first and the last string that seem to occur elsewhere are
+  sorted.  They overlap, so that together they cover what lies between them.
 
 Suffixes are dealt to the merges by a hash of all their bytes: equal ones meet, and
 those around a passage in very many texts, which differ, spread over all merges.  A
-string keeps one suffix in each run, and runs are merged a bounded number at a
+suffix is kept once in each run, and runs are merged a bounded number at a
 time, so that such a passage never fills a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +33,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.common import saved
+from podium.llm.placed import PLACE, placed
+from podium.llm.repeats import ENTRIES, entries, places_again, within_runs
 from podium.llm.shingles import BASE, BYTE_CODES, byte_buffer, mix, text_slices
 from podium.sources.storage import ship_package
 
 GRAM = 40  # bytes of the substrings whose hashes choose an anchor
-STEP = 20  # strings in a block, at most
-SLICE_BYTES = 1 << 20  # of text, handled at once
-RUN_SUFFIXES = 100_000  # sorted at once
-MERGED_SUFFIXES = 500_000  # merged together, on average
+SLICE_BYTES = 2 << 20  # of text, handled at once
+GROUP_BYTES = 128 << 20  # of text, whose hashes one task compares
+RUN_SUFFIXES = 50_000  # sorted at once
+MERGED_SUFFIXES = 300_000  # merged together, on average
 LOW = np.uint64(0xFFFFFFFF)
-RUN = "part long, shared array<int>, rows array<long>, starts array<int>, rest binary, found array<struct<row:long,start:int>>"
+PIECES = "array<struct<part:int,row:long,start:int,size:int>>"
+RUN = f"deal long, shared array<int>, pieces {PIECES}, rest binary, found {PIECES}"
 
 
 def gram_hashes(raw: np.ndarray) -> np.ndarray:
@@ -77,8 +80,8 @@ def least_within(values: np.ndarray, width: int) -> np.ndarray:
 class ByteHashes:
     """Hashes of any stretches of at least GRAM bytes, which depend on nothing but these bytes."""
 
-    def __init__(self, raw: np.ndarray) -> None:
-        self.grams = gram_hashes(raw)
+    def __init__(self, grams: np.ndarray) -> None:
+        self.grams = grams
         inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
         powers, self.inverses = (
             np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(self.grams), x, np.uint64)]))
@@ -91,136 +94,155 @@ class ByteHashes:
         return mix(sums * self.inverses[begins] + (ends - begins).astype(np.uint64))
 
 
-def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
-    return np.concatenate(parts) if parts else np.zeros(0, kind)
-
-
-def _stretches(length: int):
-    """The stretches of each text, with a hash of the anchor's bytes and a digest of all bytes."""
+class Slice:
+    """Texts side by side, and their stretches in the order of the text."""
+
+    def __init__(self, rows: pa.RecordBatch, length: int) -> None:
+        self.rows, self.length = rows, length
+        self.raw, self.bounds = byte_buffer(rows.column("text"))
+        self.grams = gram_hashes(self.raw)
+        # Equal hashes are told apart by their place, in the same way in equal strings.
+        keys = (self.grams & ~LOW) | np.arange(len(self.grams), dtype=np.uint64)
+        anchors = (least_within(keys, length - GRAM + 1) & LOW).astype(np.int64)
+        own = np.repeat(np.arange(len(rows)), np.diff(self.bounds))[: len(anchors)]
+        whole = np.arange(length, length + len(anchors)) <= self.bounds[own + 1]
+        first = np.ones(len(anchors), bool)
+        first[1:] = (anchors[1:] != anchors[:-1]) | (own[1:] != own[:-1])
+        self.starts = np.flatnonzero(first & whole)
+        # Strings that run on into the next text are the last ones of each text.
+        edges = np.flatnonzero(np.append(first | ~whole, True))
+        self.sizes = edges[np.searchsorted(edges, self.starts, side="right")] - self.starts
+        self.marks = self.grams[anchors[self.starts]]
+        self.own = own[self.starts]
+        self.firsts = np.searchsorted(self.own, np.arange(len(rows) + 1))
+
+    def stretches(self, column: str) -> np.ndarray:
+        """Whether each stretch is among those that a column lists."""
+        return within_runs(self.rows.column(column), self.firsts, 0, 0)
+
+    def strings(self, column: str) -> np.ndarray:
+        """Where the strings begin that a column lists."""
+        return np.flatnonzero(within_runs(self.rows.column(column), self.bounds, 0, 0))
+
+    def digests(self, at: np.ndarray) -> np.ndarray:
+        """A hash of all bytes of each of the given stretches."""
+        return ByteHashes(self.grams).between(self.starts[at], self.starts[at] + self.sizes[at] - 1 + self.length)
+
+    def deal(self, hashes, indexed, own, places, groups: int, kind: type) -> Iterator[pa.RecordBatch]:
+        if len(hashes):
+            names = (self.rows.column(name).to_numpy()[own] for name in PLACE)
+            yield from entries(hashes, indexed, places.astype(np.int32), *names, groups, kind)
+
+    def deal_stretches(self, at, hashes, indexed, groups: int, kind: type = np.uint64) -> Iterator[pa.RecordBatch]:
+        own = self.own[at]
+        return self.deal(hashes, indexed, own, at - self.firsts[own], groups, kind)
+
+    def deal_strings(self, begins, indexed, own, groups: int) -> Iterator[pa.RecordBatch]:
+        hashes = ByteHashes(self.grams).between(begins, begins + self.length)
+        return self.deal(hashes, indexed, own, begins - self.bounds[own], groups, np.uint64)
+
+
+def _marks(text: Slice, groups: int) -> Iterator[pa.RecordBatch]:
+    """Stretches whose anchor bytes occur again."""
+    every = np.arange(len(text.starts))
+    return text.deal_stretches(every, text.marks, np.ones(len(every), bool), groups, np.uint32)
+
+
+def _copies(text: Slice, groups: int) -> Iterator[pa.RecordBatch]:
+    """Stretches that occur again as a whole."""
+    at = np.flatnonzero(text.stretches("marked"))
+    return text.deal_stretches(at, text.digests(at), np.ones(len(at), bool), groups)
+
+
+def _partners(text: Slice, groups: int) -> Iterator[pa.RecordBatch]:
+    """Stretches without a copy, and one of each kind of the others that have the same anchor bytes."""
+    at, copied = np.flatnonzero(text.stretches("marked")), text.stretches("copied")
+    one = np.zeros(len(at), bool)
+    one[np.unique(text.digests(at), return_index=True)[1]] = True
+    at = at[one | ~copied[at]]
+    return text.deal_stretches(at, text.marks[at], ~copied[at], groups)
+
+
+def _strings(text: Slice, groups: int) -> Iterator[pa.RecordBatch]:
+    """Strings of stretches without a copy that occur again."""
+    at, copied = np.flatnonzero(text.stretches("partners")), text.stretches("copied")
+    sizes = text.sizes[at]
+    each = np.repeat(at, sizes)
+    begins = text.starts[each] + np.arange(len(each)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return text.deal_strings(begins, ~copied[each], text.own[each], groups)
+
+
+def _ends(text: Slice, groups: int) -> Iterator[pa.RecordBatch]:
+    """The first and last of these strings in each stretch, wherever they occur."""
+    begins, copied = text.strings("strings"), text.stretches("copied")
+    at = np.searchsorted(text.starts, begins, side="right") - 1
+    new = np.append(True, at[1:] != at[:-1])[: len(at)]
+    end = new | np.append(new[1:], True)[: len(at)]
+    return text.deal_strings(begins, end & ~copied[at], text.own[at], groups)
+
+
+def _each_slice(work: Callable[..., Iterator[pa.RecordBatch]], length: int, groups: int):
+    """Run ``work`` on slices of a bounded size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = batch.column(0).to_numpy()
-            for begin, stop in text_slices(batch.column(1), SLICE_BYTES):
-                raw, bounds = byte_buffer(batch.column(1).slice(begin, stop - begin))
-                if len(raw) < length:
-                    continue
-                hashes = ByteHashes(raw)
-                # Equal hashes are told apart by their place, in the same way in equal strings.
-                keys = (hashes.grams & ~LOW) | np.arange(len(hashes.grams), dtype=np.uint64)
-                anchors = (least_within(keys, length - GRAM + 1) & LOW).astype(np.int64)
-                rows = np.repeat(np.arange(stop - begin), np.diff(bounds))[: len(anchors)]
-                whole = np.arange(length, len(raw) + 1) <= bounds[rows + 1]
-                first = np.ones(len(anchors), bool)
-                first[1:] = (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])
-                starts = np.flatnonzero(first & whole)
-                # Strings that run on into the next text are the last ones of each text.
-                edges = np.flatnonzero(np.append(first | ~whole, True))
-                ends = edges[np.searchsorted(edges, starts, side="right")]
-                own = rows[starts]
-                columns = [
-                    numbers[begin + own],
-                    (starts - bounds[own]).astype(np.int32),
-                    (ends - starts).astype(np.int32),
-                    (anchors[starts] - bounds[own]).astype(np.int32),
-                    hashes.grams[anchors[starts]].view(np.int64),
-                    hashes.between(starts, ends - 1 + length).view(np.int64),
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in columns], names=["row", "start", "size", "anchor", "mark", "digest"]
-                )
+            for begin, stop in text_slices(batch.column("text"), SLICE_BYTES):
+                yield from work(Slice(batch.slice(begin, stop - begin), length), groups)
 
     return run
 
 
-def _blocks(length: int):
-    """Cut stretches into blocks of strings by their distance from the anchor."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, stop in text_slices(batch.column(1), SLICE_BYTES):
-                part = batch.slice(begin, stop - begin)
-                raw, bounds = byte_buffer(part.column(1))
-                lists = part.column(2)
-                own = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
-                starts, sizes, anchors = (x.to_numpy().astype(np.int64) for x in lists.flatten().flatten())
-                nearest, farthest = (anchors - starts - sizes + 1) // STEP, (anchors - starts) // STEP
-                blocks = farthest - nearest + 1
-                at = np.repeat(np.arange(len(starts)), blocks)
-                back = STEP * (nearest[at] + np.arange(len(at)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
-                # A block's strings begin back to back + STEP - 1 bytes before the anchor.
-                core = anchors[at] - back + bounds[own[at]]
-                low = np.maximum(starts[at], anchors[at] - back - STEP + 1)
-                high = np.minimum(starts[at] + sizes[at], anchors[at] - back + 1)
-                hashes = ByteHashes(raw)
-                cores = hashes.between(core, core + length - STEP + 1) + back.astype(np.uint64)
-                begins = bounds[own[at]]
-                columns = [
-                    part.column(0).to_numpy()[own[at]],
-                    low.astype(np.int32),
-                    (high - low).astype(np.int32),
-                    (anchors[at] - back).astype(np.int32),
-                    cores.view(np.int64),
-                    hashes.between(low + begins, high + begins - 1 + length).view(np.int64),
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in columns], names=["row", "start", "size", "anchor", "mark", "digest"]
-                )
-
-    return run
-
+def _width(length: int) -> int:
+    """Bytes of a suffix in the sort: the longest stretch, and two for the number of its strings."""
+    return 2 * length - GRAM + 2
 
-def _run(part: int, shared, rows, starts, rest: bytes, found: list[tuple[int, int]]) -> pa.Table:
-    """One front-coded run, and the repeated strings met while it was made."""
-    spans = pa.StructArray.from_arrays(
-        [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int32())], names=["row", "start"]
-    )
-    columns = [
-        pa.array([part], pa.int64()),
-        pa.array([shared], pa.list_(pa.int32())),
-        pa.array([rows], pa.list_(pa.int64())),
-        pa.array([starts], pa.list_(pa.int32())),
-        pa.array([rest], pa.binary()),
-        pa.ListArray.from_arrays([0, len(found)], spans),
-    ]
-    return pa.table(columns, names=["part", "shared", "rows", "starts", "rest", "found"])
 
+def _run(deal: int, shared: np.ndarray, pieces: pa.Array, rest: bytes, found: pa.Array) -> pa.Table:
+    """One front-coded run, and the repeated pieces met while it was made."""
+    columns = {
+        "deal": pa.array([deal], pa.int64()),
+        "shared": pa.array([shared], pa.list_(pa.int32())),
+        "pieces": pa.ListArray.from_arrays([0, len(pieces)], pieces),
+        "rest": pa.array([rest], pa.binary()),
+        "found": pa.ListArray.from_arrays([0, len(found)], found),
+    }
+    return pa.table(columns)
 
-def _runs(length: int, groups: int):
-    """Sorted, front-coded suffixes of the chosen blocks, in runs split by a hash of the suffixes."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, stop in text_slices(batch.column(1), SLICE_BYTES):
-                slice_ = batch.slice(begin, stop - begin)
-                raw, bounds = byte_buffer(slice_.column(1))
-                lists = slice_.column(2)
-                own = np.repeat(np.arange(len(slice_)), np.diff(lists.offsets.to_numpy()))
-                low, sizes = (x.to_numpy().astype(np.int64) for x in lists.flatten().flatten())
-                at = np.repeat(np.arange(len(low)), sizes)
-                starts = low[at] + np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                places, rows = starts + bounds[own[at]], slice_.column(0).to_numpy()[own[at]]
-                parts = ByteHashes(raw).between(places, places + length) % np.uint64(groups)
-                order = np.argsort(parts, kind="stable")
-                cuts = np.flatnonzero(np.diff(parts[order])) + 1
-                for same_part in np.split(order, cuts):
-                    for k in range(0, len(same_part), RUN_SUFFIXES):
-                        chosen = same_part[k : k + RUN_SUFFIXES]
-                        texts = np.lib.stride_tricks.sliding_window_view(raw, length)[places[chosen]]
-                        sort = np.argsort(texts.view(f"S{length}")[:, 0], kind="stable")
-                        texts, chosen = texts[sort], chosen[sort]
-                        differs = texts[1:] != texts[:-1]
-                        shared = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
-                        shared = np.concatenate([[0], shared])
-                        again = shared == length
-                        twice = again | np.append(again[1:], False)
-                        found = list(zip(rows[chosen[twice]].tolist(), starts[chosen[twice]].tolist(), strict=True))
-                        texts, shared, chosen = texts[~again], shared[~again], chosen[~again]
-                        rest = texts[np.arange(length) >= shared[:, None]].tobytes()
-                        part = int(parts[chosen[0]])
-                        yield from _run(part, shared, rows[chosen], starts[chosen], rest, found).to_batches()
+def _runs(text: Slice, groups: int) -> Iterator[pa.RecordBatch]:
+    """Sorted, front-coded suffixes: copied stretches, and the ends of what is repeated in others.
 
-    return run
+    A suffix ends with its stretch and is filled up with zeros; the number of its
+    strings comes last and tells it from a text that has such zeros itself.
+    """
+    length, width = text.length, _width(text.length)
+    copied, ends = np.flatnonzero(text.stretches("copied")), text.strings("ends")
+    begins = np.concatenate([text.starts[copied], ends])
+    sizes = np.concatenate([text.sizes[copied], np.ones(len(ends), np.int64)])
+    own = np.concatenate([text.own[copied], np.searchsorted(text.bounds, ends, side="right") - 1])
+    if not len(begins):
+        return
+    names = [text.rows.column(name).to_numpy()[own] for name in PLACE]
+    columns = [*names, (begins - text.bounds[own]).astype(np.int32), sizes.astype(np.int32)]
+    pieces = pa.StructArray.from_arrays([pa.array(x) for x in columns], names=["part", "row", "start", "size"])
+    deals = ByteHashes(text.grams).between(begins, begins + sizes - 1 + length) % np.uint64(groups)
+    windows = np.lib.stride_tricks.sliding_window_view(np.append(text.raw, np.zeros(width, np.uint8)), width)
+    order = np.argsort(deals, kind="stable")
+    for same_deal in np.split(order, np.flatnonzero(np.diff(deals[order])) + 1):
+        for k in range(0, len(same_deal), RUN_SUFFIXES):
+            chosen = same_deal[k : k + RUN_SUFFIXES]
+            suffixes = windows[begins[chosen]]
+            suffixes[np.arange(width) >= (sizes[chosen] - 1 + length)[:, None]] = 0
+            suffixes[:, -2], suffixes[:, -1] = sizes[chosen] >> 8, sizes[chosen] & 255
+            sort = np.argsort(suffixes.view(f"S{width}")[:, 0], kind="stable")
+            suffixes, chosen = suffixes[sort], chosen[sort]
+            differs = suffixes[1:] != suffixes[:-1]
+            shared = np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), width))
+            again = shared == width
+            found = pieces.take(pa.array(chosen[again | np.append(again[1:], False)]))
+            suffixes, shared, chosen = suffixes[~again], shared[~again], chosen[~again]
+            rest = suffixes[np.arange(width) >= shared[:, None]].tobytes()
+            yield from _run(int(deals[chosen[0]]), shared, pieces.take(pa.array(chosen)), rest, found).to_batches()
 
 
 def merge_runs(runs: list[Iterator[tuple[int, bytes]]], length: int) -> Iterator[tuple[int, int, bytes]]:
@@ -266,107 +288,108 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]], length: int) -> Iterator
             node //= 2
 
 
-def _merged(length: int, last: bool):
-    """Merge runs into one that holds each string once; the last one's strings are left out."""
+def _merged(width: int, last: bool):
+    """Merge runs into one that holds each suffix once; the last one's suffixes are left out."""
 
-    def decoded(shared: list[int], rest: bytes) -> Iterator[tuple[int, bytes]]:
+    def decoded(shared: np.ndarray, rest: bytes) -> Iterator[tuple[int, bytes]]:
         at = 0
-        for same in shared:
-            yield same, rest[at : at + length - same]
-            at += length - same
+        for same in shared.tolist():
+            yield same, rest[at : at + width - same]
+            at += width - same
 
     def run(table: pa.Table) -> pa.Table:
-        columns = {name: table[name].to_pylist() for name in ("shared", "rest", "rows", "starts")}
-        runs = [decoded(*x) for x in zip(columns["shared"], columns["rest"], strict=True)]
-        next_in, found, rest = [0] * len(runs), [], bytearray()
-        shared, rows, starts = [], [], []
-        for k, same, suffix in merge_runs(runs, length):
-            row, start = columns["rows"][k][next_in[k]], columns["starts"][k][next_in[k]]
-            next_in[k] += 1
-            if same == length:
-                found += [(rows[-1], starts[-1]), (row, start)]
+        pieces = pa.concat_arrays([x.flatten() for x in table["pieces"].chunks])
+        shared = [x.values.to_numpy() for x in table["shared"]]
+        runs = [decoded(*x) for x in zip(shared, table["rest"].to_pylist(), strict=True)]
+        following = np.cumsum([0, *map(len, shared)]).tolist()  # the next piece of each run
+        kept, lengths, found, rest = [], [], [], bytearray()
+        for k, same, suffix in merge_runs(runs, width):
+            piece = following[k]
+            following[k] += 1
+            if same == width:
+                found += [kept[-1], piece]
             else:
-                shared.append(same)
-                rows.append(row)
-                starts.append(start)
+                kept.append(piece)
                 if not last:
+                    lengths.append(same)
                     rest += suffix[same:]
-        if last:
-            shared, rows, starts = [], [], []
-        return _run(table["part"][0].as_py(), shared, rows, starts, bytes(rest), list(dict.fromkeys(found)))
+        chosen = pa.array([] if last else kept, pa.int64())
+        found = pieces.take(pa.array(list(dict.fromkeys(found)), pa.int64()))
+        return _run(table["deal"][0].as_py(), np.array(lengths, np.int32), pieces.take(chosen), bytes(rest), found)
 
     return run
 
 
+def _repeated(runs: DataFrame, width: int, fan_in: int) -> DataFrame:
+    """The pieces that equal another one, from all runs."""
+    found = runs.select("found")
+    while (most := runs.groupBy("deal").count().agg(F.max("count")).first()[0] or 0) > 1:
+        # Fewer sets than runs, so that every pass leaves fewer runs of a deal.
+        sets = -(-most // fan_in)
+        which = F.pmod(F.xxhash64("pieces"), F.lit(sets)).alias("set")
+        columns = runs.select("deal", "shared", "pieces", "rest", which)
+        runs = saved(columns.groupBy("deal", "set").applyInArrow(_merged(width, sets == 1), RUN), "merged-runs")
+        found = found.unionByName(runs.select("found"))
+    pieces = found.select(F.inline("found"))
+    return saved(pieces.groupBy(*PLACE).agg(F.collect_set(F.struct("start", "size")).alias("runs")), "repeated-strings")
+
+
 def _cut(length: int):
+    """Drop the bytes that repeated strings cover."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw, bounds = byte_buffer(batch.column(1))
-            results = []
-            for row in range(len(batch)):
-                own = raw[bounds[row] : bounds[row + 1]]
-                edges = np.zeros(len(own) + 1, np.int64)
-                if batch.column(2)[row].is_valid:
-                    starts, sizes = (x.to_numpy().astype(np.int64) for x in batch.column(2)[row].values.flatten())
-                    np.add.at(edges, starts, 1)
-                    np.add.at(edges, starts + sizes - 1 + length, -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                results.append((len(own), int(gone.sum()), spans, own[~gone].tobytes()))
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*results, strict=True), (pa.int64(),) * 3 + (pa.binary(),), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            for begin, stop in text_slices(batch.column("text"), SLICE_BYTES):
+                rows = batch.slice(begin, stop - begin)
+                raw, bounds = byte_buffer(rows.column("text"))
+                gone = within_runs(rows.column("repeated"), bounds, 0, length - 1)
+                removed = np.diff(np.append(0, np.cumsum(gone))[bounds])
+                opens = gone & ~np.append(False, gone[:-1])[: len(gone)]
+                starts = bounds[:-1][bounds[:-1] < len(raw)]
+                opens[starts] = gone[starts]  # a removed run never goes on from one text into the next
+                spans = np.diff(np.append(0, np.cumsum(opens))[bounds])
+                left, cuts = raw[~gone].tobytes(), np.append(0, np.cumsum(np.diff(bounds) - removed)).tolist()
+                kept = pa.array([left[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
+                columns = [rows.column("doc_id"), pa.array(np.diff(bounds)), pa.array(removed), pa.array(spans), kept]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return run
 
 
-def _told_apart(pieces: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Pieces that occur twice as a whole, and one of each kind that shares its mark with another kind."""
-    one = [F.first(c).alias(c) for c in ("row", "start", "size", "anchor")]
-    kinds = saved(pieces.groupBy("mark", "digest").agg(*one, F.count(F.lit(1)).alias("copies")), name)
-    copied = pieces.join(kinds.where("copies > 1").select("mark", "digest"), ["mark", "digest"], "left_semi")
-    shared = kinds.groupBy("mark").count().where("count > 1").select("mark")
-    return copied.select("row", "start", "size"), kinds.join(shared, "mark", "left_semi").drop("digest", "copies")
-
-
-def _repeated_suffixes(sources: DataFrame, blocks: DataFrame, length: int, fan_in: int) -> DataFrame:
-    """The strings in the given blocks of texts that occur more than once there."""
-    blocks = saved(blocks, "unclear-blocks")
-    groups = (blocks.agg(F.sum("size")).first()[0] or 0) // MERGED_SUFFIXES + 1
-    blocks = blocks.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("blocks"))
-    runs = saved(sources.join(blocks, "row").mapInArrow(_runs(length, groups), RUN), "runs")
-    found = runs.select("found")
-    while (most := runs.groupBy("part").count().agg(F.max("count")).first()[0] or 0) > 1:
-        # Fewer sets than runs, so that every pass leaves fewer runs of a part.
-        sets = -(-most // fan_in)
-        which = F.pmod(F.xxhash64("rows", "starts"), F.lit(sets)).alias("set")
-        runs = saved(runs.groupBy("part", which).applyInArrow(_merged(length, sets == 1), RUN), "merged-runs")
-        found = found.unionByName(runs.select("found"))
-    return found.select(F.inline("found")).distinct().select("row", "start", F.lit(1).alias("size"))
+def _joined(texts: DataFrame, found: DataFrame, name: str, how: str = "left") -> DataFrame:
+    """Add the runs found in each text as a column; only these are shuffled."""
+    runs = F.coalesce("runs", F.array().cast(found.schema["runs"].dataType))
+    return texts.join(found, PLACE, how).withColumn(name, runs).drop("runs")
 
 
-def remove_repeated_spans(docs: DataFrame, length: int = 200, fan_in: int = 500) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, length: int = 200, fan_in: int = 2000) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which begins elsewhere too.
 
     Texts are taken as UTF-8 bytes, null ones as empty.  Strings don't cross
     from one text to the next, may overlap, and are judged on the input, so all
     copies go.  Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and
     kept (the bytes left), a row per input row; rows that repeat a doc_id are
-    texts of their own.  Other columns are ignored.  About ``fan_in`` sorted runs,
-    2 or more, are merged in one task.
+    texts of their own.  Other columns are ignored.  ``length`` is at least GRAM.
+    About ``fan_in`` sorted runs, 2 or more, are merged in one task.
     """
     ship_package(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-texts")
-    columns = "row long, start int, size int, anchor int, mark long, digest long"
-    stretches = saved(texts.select("row", "text").mapInArrow(_stretches(length), columns), "stretches")
-    copied, unclear = _told_apart(stretches, "stretch-kinds")
-    unclear = unclear.groupBy("row").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("stretches"))
-    sources = saved(texts.join(unclear, "row").select("row", "text", "stretches"), "candidate-texts")
-    blocks = saved(sources.mapInArrow(_blocks(length), columns), "blocks")
-    copied_blocks, unclear = _told_apart(blocks, "block-kinds")
-    suffixes = _repeated_suffixes(sources.select("row", "text"), unclear, length, fan_in)
-    found = copied.unionByName(copied_blocks).unionByName(suffixes)
-    found = saved(found.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("found")), "repeated-strings")
-    return texts.join(found, "row", "left").select("doc_id", "text", "found").mapInArrow(
+    texts = placed(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "placed-texts")
+    groups = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 8
+
+    def again(rows: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], code: type = np.uint64) -> DataFrame:
+        dealt = rows.drop("doc_id").mapInArrow(_each_slice(work, length, groups), ENTRIES)
+        return places_again(dealt, code, work.__name__.strip("_"))
+
+    marked = _joined(texts, again(texts, _marks, np.uint32), "marked", "inner")
+    copies = again(marked, _copies)
+    marked = _joined(marked, copies, "copied")
+    strings = again(_joined(marked, again(marked, _partners), "partners", "inner"), _strings)
+    ends = again(_joined(_joined(texts, strings, "strings", "inner"), copies, "copied"), _ends)
+    pieces = copies.unionByName(ends).agg(F.sum(F.aggregate("runs.size", F.lit(0), lambda a, b: a + b))).first()[0] or 0
+    sources = _joined(_joined(texts, copies, "copied"), ends, "ends").where("size(copied) + size(ends) > 0")
+    runs = sources.drop("doc_id").mapInArrow(_each_slice(_runs, length, pieces // MERGED_SUFFIXES + 1), RUN)
+    repeated = _repeated(saved(runs, "runs"), _width(length), fan_in)
+    return _joined(texts, repeated, "repeated").select("doc_id", "text", "repeated").mapInArrow(
         _cut(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -44,13 +44,13 @@ def test_suffixes_around_a_common_passage_spread_over_the_merges(documents, monk
         return tables[name]
 
     monkeypatch.setattr("podium.llm.repeated_spans.saved", kept)
-    monkeypatch.setattr("podium.llm.repeated_spans.MERGED_SUFFIXES", 100)
+    monkeypatch.setattr("podium.llm.repeated_spans.MERGED_SUFFIXES", 10)
     rng = random.Random(8)
     text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
     passage = text(260)
     remove_repeated_spans(documents([(k, text(50) + passage + text(50)) for k in range(60)])).count()
-    sizes = [r.n for r in tables["runs"].groupBy("part").agg(F.sum(F.size("rows")).alias("n")).collect()]
-    assert sum(sizes) > 1000 and max(sizes) < 300
+    sizes = [r.n for r in tables["runs"].groupBy("deal").agg(F.sum(F.size("pieces")).alias("n")).collect()]
+    assert sum(sizes) > 100 and max(sizes) < 0.3 * sum(sizes)
 
 
 def test_merged_runs_are_sorted_with_their_shared_prefixes():
