@@ -10,7 +10,7 @@ only these are removed.
 Hashes keep all others out of the sort.  Every string of ``length`` bytes has an
 anchor, the place in it whose next GRAM bytes have the least hash, and equal strings
 have it at the same distance.  Strings with one anchor follow each other and form a
-stretch, about two for every ``length`` bytes of text.
+stretch, some four for every ``length`` bytes of text.
 
 * A stretch whose anchor bytes occur nowhere else has no repeated string.
 * A stretch that seems to occur twice as a whole is sorted as one suffix.
@@ -26,6 +26,7 @@ time, so that such a passage never fills a task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,11 @@ from pyspark.sql import functions as F
 from podium.llm.common import saved
 from podium.llm.placed import PLACE, placed
 from podium.llm.repeats import ENTRIES, entries, places_again, within_runs
-from podium.llm.shingles import BASE, BYTE_CODES, byte_buffer, mix, text_slices
+from podium.llm.shingles import BASE, byte_buffer, mix, text_slices
+from podium.llm.words import EXACT_CODES
 from podium.sources.storage import ship_package
 
-GRAM = 40  # bytes of the substrings whose hashes choose an anchor
+GRAM = 100  # bytes of the substrings whose hashes choose an anchor
 SLICE_BYTES = 2 << 20  # of text, handled at once
 GROUP_BYTES = 128 << 20  # of text, whose hashes one task compares
 RUN_SUFFIXES = 50_000  # sorted at once
@@ -48,23 +50,29 @@ PIECES = "array<struct<part:int,row:long,start:int,size:int>>"
 RUN = f"deal long, shared array<int>, pieces {PIECES}, rest binary, found {PIECES}"
 
 
+def _multiplied(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE from 0 to ``size``, and their inverses."""
+    inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
+    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(size, x, np.uint64))) for x in (BASE, inverse))
+
+
+_usual_powers = lru_cache(maxsize=1)(partial(_multiplied, SLICE_BYTES))
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """As above; those for slices of the usual size are kept, longer texts get their own."""
+    powers, inverses = _usual_powers() if size <= SLICE_BYTES else _multiplied(size)
+    return powers[: size + 1], inverses[: size + 1]
+
+
 def gram_hashes(raw: np.ndarray) -> np.ndarray:
     """A hash of the GRAM bytes from each place on."""
     if len(raw) < GRAM:
         return np.zeros(0, np.uint64)
-    codes = mix(BYTE_CODES[raw] + raw)  # unlike in words, the case of letters counts
-    hashes, power, done = codes, BASE, 1
-    total = np.zeros(len(raw) - GRAM + 1, np.uint64)
-    at, size = 0, GRAM
-    while size:  # put together from substrings of 1, 2, 4, ... bytes
-        if size & 1:
-            total = total * power + hashes[at : at + len(total)]
-            at += done
-        size >>= 1
-        if size:
-            hashes = hashes[:-done] * power + hashes[done:]
-            power, done = mix(np.array([power]))[0] | np.uint64(1), 2 * done
-    return mix(total)
+    powers, inverses = _powers(len(raw))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(EXACT_CODES[raw] * powers[:-1], out=sums[1:])
+    return mix((sums[GRAM:] - sums[:-GRAM]) * inverses[: len(raw) - GRAM + 1])
 
 
 def least_within(values: np.ndarray, width: int) -> np.ndarray:
@@ -82,11 +90,7 @@ class ByteHashes:
 
     def __init__(self, grams: np.ndarray) -> None:
         self.grams = grams
-        inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
-        powers, self.inverses = (
-            np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(self.grams), x, np.uint64)]))
-            for x in (BASE, inverse)
-        )
+        powers, self.inverses = _powers(len(grams))
         self.sums = np.concatenate([[np.uint64(0)], np.cumsum(self.grams * powers[:-1], dtype=np.uint64)])
 
     def between(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -104,16 +108,17 @@ class Slice:
         # Equal hashes are told apart by their place, in the same way in equal strings.
         keys = (self.grams & ~LOW) | np.arange(len(self.grams), dtype=np.uint64)
         anchors = (least_within(keys, length - GRAM + 1) & LOW).astype(np.int64)
-        own = np.repeat(np.arange(len(rows)), np.diff(self.bounds))[: len(anchors)]
-        whole = np.arange(length, length + len(anchors)) <= self.bounds[own + 1]
+        ends = np.repeat(self.bounds[1:], np.diff(self.bounds))[: len(anchors)]
+        whole = np.arange(length, length + len(anchors)) <= ends
         first = np.ones(len(anchors), bool)
-        first[1:] = (anchors[1:] != anchors[:-1]) | (own[1:] != own[:-1])
+        first[1:] = anchors[1:] != anchors[:-1]
+        first[self.bounds[self.bounds < len(first)]] = True
         self.starts = np.flatnonzero(first & whole)
         # Strings that run on into the next text are the last ones of each text.
         edges = np.flatnonzero(np.append(first | ~whole, True))
         self.sizes = edges[np.searchsorted(edges, self.starts, side="right")] - self.starts
         self.marks = self.grams[anchors[self.starts]]
-        self.own = own[self.starts]
+        self.own = np.searchsorted(self.bounds, self.starts, side="right") - 1
         self.firsts = np.searchsorted(self.own, np.arange(len(rows) + 1))
 
     def stretches(self, column: str) -> np.ndarray:
@@ -203,7 +208,7 @@ def _run(deal: int, shared: np.ndarray, pieces: pa.Array, rest: bytes, found: pa
         "deal": pa.array([deal], pa.int64()),
         "shared": pa.array([shared], pa.list_(pa.int32())),
         "pieces": pa.ListArray.from_arrays([0, len(pieces)], pieces),
-        "rest": pa.array([rest], pa.binary()),
+        "rest": pa.array([pa.compress(rest, codec="zstd", asbytes=True)], pa.binary()),
         "found": pa.ListArray.from_arrays([0, len(found)], found),
     }
     return pa.table(columns)
@@ -292,6 +297,7 @@ def _merged(width: int, last: bool):
     """Merge runs into one that holds each suffix once; the last one's suffixes are left out."""
 
     def decoded(shared: np.ndarray, rest: bytes) -> Iterator[tuple[int, bytes]]:
+        rest = pa.decompress(rest, width * len(shared) - int(shared.sum()), codec="zstd", asbytes=True)
         at = 0
         for same in shared.tolist():
             yield same, rest[at : at + width - same]
