@@ -9,6 +9,7 @@ of white space, or with a special token's text, are encoded whole.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -19,11 +20,13 @@ import pyarrow.compute as pc
 #: A space before the end, before other white space, or a special token's brackets.
 NOT_APART = r" (?:$|[\t-\r\x1c-\x20\x{85}\x{a0}\x{180e}\pZ])|<\|"
 #: Pieces kept; the cache starts anew beyond them, which bounds a worker's memory.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 600_000
 #: Text bytes to encode at once.
 TEXT_BYTES = 1 << 20
 #: Characters encoded in one call.
 ENCODED_CHARS = 50_000
+#: New pieces that the tokenizer gets as one text.
+JOINED_PIECES = 2_000
 
 
 def _appended(array: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
@@ -42,6 +45,10 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # A byte-level vocabulary writes each byte as one character.
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.forget()
 
     def forget(self) -> None:
@@ -60,15 +67,30 @@ class PieceEncoder:
                 begin, size = end, 0
         return found
 
-    def _learn(self, pieces: list[str]) -> np.ndarray:
+    def _apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces joined, and where each piece's ids end."""
+        found = self._whole(pieces)
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+
+    def _joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that start with a space, which the library gets as a few long texts.
+
+        Its cost for each text is far above that for each word.  No token spans two
+        pieces, so the bytes that each id stands for tell where a piece ends.
+        """
+        texts = ["".join(pieces[k : k + JOINED_PIECES]) for k in range(0, len(pieces), JOINED_PIECES)]
+        ids = np.concatenate([np.array(x, np.uint32) for x in self._whole(texts)])
+        sizes = pc.binary_length(pa.array(pieces, pa.large_string())).to_numpy()
+        return ids, np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(sizes)) + 1
+
+    def _learn(self, pieces: list[str], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The code of each piece; new ones are encoded."""
         new = list(dict.fromkeys(piece for piece in pieces if piece not in self.codes))
         if new:
-            first, found = len(self.codes), self._whole(new)
-            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new)), strict=True))
-            self.ids = _appended(self.ids, self.ends[first], np.fromiter(chain.from_iterable(found), np.uint32))
-            ends = self.ends[first] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-            self.ends = _appended(self.ends, first + 1, ends)
+            first, (ids, ends) = len(self.codes), encode(new)
+            self.codes.update(zip(new, range(first, first + len(new)), strict=True))
+            self.ids = _appended(self.ids, self.ends[first], ids)
+            self.ends = _appended(self.ends, first + 1, self.ends[first] + ends)
         return np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,12 +103,15 @@ class PieceEncoder:
         bounds = split.offsets.to_numpy()
         pieces = split.flatten().dictionary_encode()
         # The first piece of a text has no space before it.
-        spaced = self._learn([" " + piece for piece in pieces.dictionary.to_pylist()])
+        spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), pieces.dictionary, pa.scalar("", pa.large_string()))
+        spaced = self._learn(spaced.to_pylist(), self._joined)
         codes = spaced[pieces.indices.to_numpy()]
-        codes[bounds[:-1] - bounds[0]] = self._learn(pc.list_element(split, 0).to_pylist())
+        codes[bounds[:-1] - bounds[0]] = self._learn(pc.list_element(split, 0).to_pylist(), self._apart)
         lengths = self.ends[codes + 1] - self.ends[codes]
         total = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(self.ends[codes] - total[:-1], lengths) + np.arange(total[-1])]
+        known = len(self.codes)
+        lists = pa.LargeListArray.from_arrays(self.ends[: known + 1], self.ids[: self.ends[known]])
+        ids = lists.take(pa.array(codes)).flatten().to_numpy()
         rows = total[bounds - bounds[0]]
         if not whole.any():
             return ids, rows
