@@ -45,11 +45,12 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         size = -(-len(ids) // BLOCK) * BLOCK // 8
         planes = np.zeros((bits, size), np.uint8)
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for plane in range(bits):
             ones = (ids >> (bits - 1 - plane)) & 1 == 1
             packed = np.packbits(ones)
             planes[plane, : len(packed)] = packed
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(planes, len(ids))
 
     @classmethod
@@ -114,8 +115,8 @@ class WaveletMatrix:
             ones = np.unpackbits(self.planes[plane], count=self.length).astype(bool)
             zeros = int(self.zeros[plane])
             merged = np.empty_like(values)
-            merged[~ones] = values[:zeros]
-            merged[ones] = values[zeros:] | np.uint32(1 << (len(self.planes) - 1 - plane))
+            merged[np.flatnonzero(~ones)] = values[:zeros]
+            merged[np.flatnonzero(ones)] = values[zeros:] | np.uint32(1 << (len(self.planes) - 1 - plane))
             values = merged
         return values
 
