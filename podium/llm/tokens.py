@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 
 #: A space before the end, before other white space, or a special token's brackets.
 NOT_APART = r" (?:$|[\t-\r\x1c-\x20\x{85}\x{a0}\x{180e}\pZ])|<\|"
-#: Pieces kept; the cache starts anew beyond them, which bounds a worker's memory.
-CACHED_PIECES = 600_000
+#: Pieces kept; beyond them the less used half goes, which bounds a worker's memory.
+CACHED_PIECES = 300_000
 #: Text bytes to encode at once.
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 1 << 22
 #: Characters encoded in one call.
 ENCODED_CHARS = 50_000
 #: New pieces that the tokenizer gets as one text.
@@ -49,12 +49,23 @@ class PieceEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.forget()
-
-    def forget(self) -> None:
         self.codes: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)  # calls of encode that a piece occurred in
+
+    def _lists(self, codes: np.ndarray) -> pa.LargeListArray:
+        """The ids of the pieces with these codes."""
+        known = len(self.codes)
+        lists = pa.LargeListArray.from_arrays(self.ends[: known + 1], self.ids[: self.ends[known]])
+        return lists.take(pa.array(codes))
+
+    def _forget_rare(self) -> None:
+        """Keep the more used half of the pieces."""
+        kept = np.argsort(self.uses[: len(self.codes)], kind="stable")[-(CACHED_PIECES // 2) :]
+        lists, pieces = self._lists(kept), list(self.codes)
+        self.ids, self.ends, self.uses = lists.flatten().to_numpy(), lists.offsets.to_numpy(), self.uses[kept]
+        self.codes = {pieces[k]: code for code, k in enumerate(kept.tolist())}
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, a few texts at a time since the library's results are large."""
@@ -91,12 +102,15 @@ class PieceEncoder:
             self.codes.update(zip(new, range(first, first + len(new)), strict=True))
             self.ids = _appended(self.ids, self.ends[first], ids)
             self.ends = _appended(self.ends, first + 1, self.ends[first] + ends)
-        return np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
+            self.uses = _appended(self.uses, first, np.zeros(len(new), np.int64))
+        codes = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
+        self.uses[codes] += 1
+        return codes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts joined, and the n + 1 row boundaries; null counts as empty."""
         if len(self.codes) > CACHED_PIECES:
-            self.forget()
+            self._forget_rare()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = pc.match_substring_regex(texts, NOT_APART).to_numpy(zero_copy_only=False)
         split = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
@@ -109,9 +123,7 @@ class PieceEncoder:
         codes[bounds[:-1] - bounds[0]] = self._learn(pc.list_element(split, 0).to_pylist(), self._apart)
         lengths = self.ends[codes + 1] - self.ends[codes]
         total = np.concatenate([[0], np.cumsum(lengths)])
-        known = len(self.codes)
-        lists = pa.LargeListArray.from_arrays(self.ends[: known + 1], self.ids[: self.ends[known]])
-        ids = lists.take(pa.array(codes)).flatten().to_numpy()
+        ids = self._lists(codes).flatten().to_numpy()
         rows = total[bounds - bounds[0]]
         if not whole.any():
             return ids, rows
