@@ -88,7 +88,7 @@ def share_rules(spark: SparkSession, rules: Iterable[Rule]) -> str:
     return name
 
 
-def _judge(name: str, path_lengths: list[int], default: str):
+def _judge(name: str, path_lengths: list[int], depth: int, default: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = RuleFile(SparkFiles.get(name))
         for batch in batches:
@@ -107,7 +107,7 @@ def _judge(name: str, path_lengths: list[int], default: str):
                 texts = starts.dictionary.to_pylist()
                 for k, (host, start) in enumerate(pairs.tolist()):
                     if len(texts[start]) == length:
-                        labels = names[host].split(".")
+                        labels = names[host].rsplit(".", depth)[-depth:]  # no rule has more
                         keys += [f"{'.'.join(labels[i:])}\t{texts[start]}" for i in range(len(labels))]
                         owners += [k] * len(labels)
                 fits = [(-1, None, default)] * len(pairs)
@@ -143,4 +143,5 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow")
     split = pages.select("*", host, path)
     schema = StructType([*split.schema.fields, *StructType.fromDDL("rule string, verdict string").fields])
     lengths = sorted({len(rule.path) for rule in rules})
-    return split.mapInArrow(_judge(share_rules(spark, rules), lengths, default), schema)
+    depth = max((rule.host.count(".") + 1 for rule in rules), default=1)
+    return split.mapInArrow(_judge(share_rules(spark, rules), lengths, depth, default), schema)
