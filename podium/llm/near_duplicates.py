@@ -32,9 +32,10 @@ from podium.llm.placed import PLACE, placed
 from podium.llm.shingles import mix, shingle_sets, text_slices
 from podium.sources.storage import ship_package
 
-#: 24 bands of 4 slots find a pair with similarity 0.8 but for 3 in a million.
-BANDS, ROWS = 24, 4
-SLOTS = BANDS * ROWS
+#: Slots of a signature, and how many of them make a band at most.
+SLOTS, ROWS = 96, 4
+#: Bands are as narrow as it takes to miss no more pairs than this at the least similarity.
+MISSED = 1e-5
 #: Rounds in which each class is compared with one other before all that is left is.
 STAR_ROUNDS = 2
 #: A set's outline: every shingle flips one of so many bits.  Two outlines differ at most in
@@ -72,7 +73,15 @@ def super_minhash(rows: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarra
     return signature.reshape(-1, SLOTS)
 
 
-def _signatures(size: int):
+def band_rows(percent: int) -> int:
+    """Slots in a band: 4 find a pair with similarity 0.8 but for 3 in a million; lower ones need fewer."""
+    fitting = (rows for rows in range(ROWS, 1, -1) if (1 - (percent / 100) ** rows) ** (SLOTS // rows) <= MISSED)
+    return next(fitting, 1)
+
+
+def _signatures(size: int, band: int):
+    n_bands = SLOTS // band
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
@@ -86,9 +95,9 @@ def _signatures(size: int):
                 slots = super_minhash(rows, hashes, n).astype(np.uint64)
                 flips = np.bincount(rows * OUTLINE_BITS + (mix(hashes) % np.uint64(OUTLINE_BITS)).astype(np.int64), minlength=n * OUTLINE_BITS)
                 outline = np.packbits((flips & 1).astype(bool).reshape(n, -1), axis=1).view(np.int64)
-                slots = slots.reshape(n, BANDS, ROWS)
-                bands = np.zeros((n, BANDS), np.uint64)
-                for k in range(ROWS):
+                slots = slots.reshape(n, n_bands, band)
+                bands = np.zeros((n, n_bands), np.uint64)
+                for k in range(band):
                     bands = mix(bands + slots[:, :, k] + np.uint64(k + 1))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -96,7 +105,7 @@ def _signatures(size: int):
                         pa.array(counts, pa.int64()),
                         *(pa.array(x.view(np.int64)) for x in digests),
                         pa.ListArray.from_arrays(
-                            pa.array(np.arange(n + 1, dtype=np.int32) * BANDS),
+                            pa.array(np.arange(n + 1, dtype=np.int32) * n_bands),
                             pa.array(bands.reshape(-1).view(np.int64)),
                         ),
                         *map(pa.array, outline.T.copy()),
@@ -144,7 +153,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = saved(
         docs.select("doc_id", "text").mapInArrow(
-            _signatures(shingle_words),
+            _signatures(shingle_words, band_rows(percent)),
             f"doc_id {kind}, n_shingles long, digest long, digest2 long, bands array<long>, "
             + ", ".join(f"{k} long" for k in OUTLINE),
         ),

@@ -137,6 +137,16 @@ def test_near_duplicates_equal_brute_force(documents):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_near_duplicates_of_lower_similarity(documents):
+    text = words_of(5, 104, 50_000)
+    pairs = []  # each pair shares about half of its shingles
+    for k in range(60):
+        own = [f"{word}v{k}" for word in text]
+        pairs += [(2 * k, " ".join(own)), (2 * k + 1, " ".join(own[:70] + [f"end{k}x{i}" for i in range(34)]))]
+    got = near_duplicates(documents(pairs), percent=45).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k - k % 2 for k in range(120)}
+
+
 @pytest.mark.parametrize("task_links", [20, 1_000_000])
 def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, task_links):
     monkeypatch.setattr("podium.llm.components.TASK_LINKS", task_links)
