@@ -56,14 +56,17 @@ def placed_rows(docs: DataFrame, name: str) -> DataFrame:
     return placed(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
 
 
-def without_documents(docs: DataFrame, find: Callable[[], DataFrame], name: str) -> DataFrame:
-    """docs without the rows whose doc_id ``find`` returns; only ids are shuffled.
+def without_documents(docs: DataFrame, find: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """docs without the rows that ``find`` returns; only numbers are shuffled.
 
-    All other tables that ``find`` saves are deleted.
+    ``find`` gets row, doc_id and text, and returns the column row of those to
+    drop.  As rows are told apart by number, missing and repeated doc_ids do no
+    harm.  All other tables that ``find`` saves are deleted.
     """
     rows = placed_rows(docs, name)
 
     def dropped() -> DataFrame:
-        return rows.select(*PLACE, "doc.doc_id").join(find().select("doc_id"), "doc_id", "left_semi").select(*PLACE)
+        found = find(rows.select("row", "doc.doc_id", "doc.text"))
+        return rows.select(*PLACE).join(found.select("row"), "row", "left_semi").select(*PLACE)
 
     return rows.join(only_result(docs.sparkSession, dropped, f"{name}-dropped"), PLACE, "left_anti").select("doc.*")
