@@ -29,3 +29,7 @@ def test_backfill_reads_all_files(spark, sf, folders):
 
 def test_event_means_read_all_files(spark, sf, folders):
     assert reads_all(spark, stream_jobs.events_running_means, sf, folders)
+
+
+def test_enrichment_reads_all_files(spark, sf, folders):
+    assert reads_all(spark, stream_jobs.enrich_result_stream, sf, folders)
