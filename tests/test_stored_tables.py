@@ -33,3 +33,7 @@ def test_event_means_read_all_files(spark, sf, folders):
 
 def test_enrichment_reads_all_files(spark, sf, folders):
     assert reads_all(spark, stream_jobs.enrich_result_stream, sf, folders)
+
+
+def test_quarantine_reads_all_files(spark, sf, folders):
+    assert reads_all(spark, stream_jobs.quarantine_bad_messages, sf, folders)
