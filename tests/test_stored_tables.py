@@ -37,3 +37,7 @@ def test_enrichment_reads_all_files(spark, sf, folders):
 
 def test_quarantine_reads_all_files(spark, sf, folders):
     assert reads_all(spark, stream_jobs.quarantine_bad_messages, sf, folders)
+
+
+def test_bursts_read_all_files(spark, sf, folders):
+    assert reads_all(spark, changelog_jobs.sender_bursts, sf, folders)
