@@ -41,3 +41,7 @@ def test_quarantine_reads_all_files(spark, sf, folders):
 
 def test_bursts_read_all_files(spark, sf, folders):
     assert reads_all(spark, changelog_jobs.sender_bursts, sf, folders)
+
+
+def test_fan_out_reads_all_files(spark, sf, folders):
+    assert reads_all(spark, stream_jobs.stream_means_fan_out, sf, folders)
