@@ -45,3 +45,10 @@ def test_bursts_read_all_files(spark, sf, folders):
 
 def test_fan_out_reads_all_files(spark, sf, folders):
     assert reads_all(spark, stream_jobs.stream_means_fan_out, sf, folders)
+
+
+def test_tail_reads_all_files(spark, sf, folders):
+    def fields(session, tables):
+        return stream_jobs.tail_aggregate_topic(session, tables).withColumnRenamed("calculation_time", "written")
+
+    assert reads_all(spark, fields, sf, folders)
