@@ -52,3 +52,7 @@ def test_tail_reads_all_files(spark, sf, folders):
         return stream_jobs.tail_aggregate_topic(session, tables).withColumnRenamed("calculation_time", "written")
 
     assert reads_all(spark, fields, sf, folders)
+
+
+def test_topic_to_lake_reads_all_files(spark, sf, folders):
+    assert reads_all(spark, changelog_jobs.topic_to_lake, sf, folders)
