@@ -28,15 +28,16 @@ CLAUSE_ENDS = bytes_in(".,;:!?\n\x0b\f\r")
 SEPARATORS = CLAUSE_ENDS | bytes_in(" \t")
 LOWERED = np.arange(256, dtype=np.uint8)
 LOWERED[65:91] += 32
-SLICE_BYTES = 8 << 20  # of text, handled at once
+VOCABULARY_BYTES = 2 << 20  # of text, handled at once
+SUFFIX_BYTES = 8 << 20  # larger, since each slice sends its words to every group
 GROUP_WORDS = 3_000_000  # suffixes compared in one task, on average
 SUFFIXES = "group long, words binary, codes binary, counts binary"
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple]:
     """The language, text, first byte, end and id of all words; a word has an id of its own in each language."""
     for batch in batches:
-        for begin, stop in text_slices(batch.column(1), SLICE_BYTES):
+        for begin, stop in text_slices(batch.column(1), limit):
             part = batch.slice(begin, stop - begin)
             raw, bounds = byte_buffer(part.column(1))
             own, starts, ends = find_words(raw, bounds, SEPARATORS)
@@ -50,7 +51,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different words of each slice with their counts."""
-    for langs, raw, own, starts, ends, ids in _slices(batches):
+    for langs, raw, own, starts, ends, ids in _slices(batches, VOCABULARY_BYTES):
         ids, first, counts = np.unique(ids, return_index=True, return_counts=True)
         sizes = (ends - starts)[first]
         offsets = np.concatenate([[0], np.cumsum(sizes)])
@@ -75,11 +76,11 @@ def _suffixes(longest: int, groups: int, frequent: list[int]):
     frequent = np.array(frequent, np.int64).view(np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, raw, own, starts, _, ids in _slices(batches):
+        for _, raw, own, starts, _, ids in _slices(batches, SUFFIX_BYTES):
             clause = np.cumsum(CLAUSE_ENDS[raw], dtype=np.int32)[starts]
             words, code = np.unique(ids, return_inverse=True)
             words = np.concatenate([np.zeros(1, np.uint64), words])  # code 0: no word left
-            codes = np.zeros((longest, len(code)), np.int64)
+            codes = np.zeros((longest, len(code)), np.int32)
             codes[0] = code + 1
             for k in range(1, longest):
                 same = (own[k:] == own[:-k]) & (clause[k:] == clause[:-k])
@@ -92,9 +93,9 @@ def _suffixes(longest: int, groups: int, frequent: list[int]):
             for k in range(longest):
                 group = np.where(k < route, mix(group + words[codes[k]]), group)
             group %= np.uint64(groups)
-            pairs = [codes[k] * len(words) + (codes[k + 1] if k + 1 < longest else 0) for k in range(0, longest, 2)]
+            pairs = [codes[k].astype(np.int64) * len(words) + (codes[k + 1] if k + 1 < longest else 0) for k in range(0, longest, 2)]
             order = np.lexsort((*pairs[::-1], group))
-            codes, group = codes[:, order].astype(np.int32), group[order]
+            codes, group = codes[:, order], group[order]
             first = np.ones(len(order), bool)
             first[1:] = (codes[:, 1:] != codes[:, :-1]).any(axis=0)
             at = np.flatnonzero(first)
@@ -137,22 +138,25 @@ def frequent_prefixes(codes: np.ndarray, counts: np.ndarray, least: int) -> Iter
                 waiting.append((same, depth + 1))
 
 
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(pa.input_stream(packed.as_buffer(), compression="zstd").read(), np.int32)
+
+
 def _phrases(longest: int, least: int, frequent: list[int]):
     """Counts of the phrases of a group; those shorter than what suffixes are dealt by are parts of a sum."""
     frequent = np.array(frequent, np.int64).view(np.uint64)
 
     def run(table: pa.Table) -> pa.Table:
         words = [np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()]
-        codes, counts = [], []
         vocabulary, places = np.unique(np.concatenate(words), return_inverse=True)
-        begin = 0
-        for own, *packed in zip(words, table["codes"], table["counts"], strict=True):
-            raw = [pa.input_stream(pa.py_buffer(x.as_py()), compression="zstd").read() for x in packed]
-            size = len(raw[1]) // 4
-            codes.append(places[begin : begin + len(own)].astype(np.int32)[np.frombuffer(raw[0], np.int32).reshape(longest, size)])
-            counts.append(np.frombuffer(raw[1], np.int32))
-            begin += len(own)
-        codes, counts = np.concatenate(codes, axis=1), np.concatenate(counts).astype(np.int64)
+        places = places.astype(np.int32)
+        counts = [_unpacked(x) for x in table["counts"]]
+        codes = np.empty((longest, sum(map(len, counts))), np.int32)
+        begin = at = 0
+        for own, part, packed in zip(words, counts, table["codes"], strict=True):
+            codes[:, at : at + len(part)] = places[begin : begin + len(own)][_unpacked(packed).reshape(longest, -1)]
+            begin, at = begin + len(own), at + len(part)
+        counts = np.concatenate(counts).astype(np.int64)
         route = routed_words(np.isin(vocabulary, frequent)[codes])
 
         # All suffixes with the same two words are here, unless both are hot: most pairs are too rare.

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from podium.llm import collocations
@@ -48,3 +49,11 @@ def test_scores_equal_a_plain_count(spark, monkeypatch, group_words):
         got = find_collocations(table, least=least, limit=limit).collect()
         assert sorted(map(tuple, got)) == sorted(brute_force(docs, least, limit))
     assert find_collocations(table.limit(0)).count() == 0
+
+
+def test_long_batches_are_handled_in_small_parts():
+    texts = ["one two three " * 5_000] * 100  # 7 MB
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 100, "text": texts})
+    counts = [part.column("n").to_pylist() for part in collocations._vocabulary(iter([batch]))]
+    assert [sum(x) for x in zip(*counts, strict=True)] == [500_000] * 3
+    assert max(sum(x) for x in counts) * len("one two three ") / 3 <= 2 << 20
