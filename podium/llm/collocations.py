@@ -28,16 +28,17 @@ CLAUSE_ENDS = bytes_in(".,;:!?\n\x0b\f\r")
 SEPARATORS = CLAUSE_ENDS | bytes_in(" \t")
 LOWERED = np.arange(256, dtype=np.uint8)
 LOWERED[65:91] += 32
-VOCABULARY_BYTES = 2 << 20  # of text, handled at once
-SUFFIX_BYTES = 8 << 20  # larger, since each slice sends its words to every group
+SLICE_BYTES = 2 << 20  # of text, whose words are found at once
+SUFFIX_BYTES = 4 << 20  # of text, whose suffixes are dealt at once; larger, since each time words go to every group
 GROUP_WORDS = 3_000_000  # suffixes compared in one task, on average
+PAIR_BITS = 20  # pairs of words are first counted together by so many bits of their hashes
 SUFFIXES = "group long, words binary, codes binary, counts binary"
 
 
-def _slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The language, text, first byte, end and id of all words; a word has an id of its own in each language."""
     for batch in batches:
-        for begin, stop in text_slices(batch.column(1), limit):
+        for begin, stop in text_slices(batch.column(1), SLICE_BYTES):
             part = batch.slice(begin, stop - begin)
             raw, bounds = byte_buffer(part.column(1))
             own, starts, ends = find_words(raw, bounds, SEPARATORS)
@@ -51,7 +52,7 @@ def _slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple]:
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different words of each slice with their counts."""
-    for langs, raw, own, starts, ends, ids in _slices(batches, VOCABULARY_BYTES):
+    for langs, raw, own, starts, ends, ids in _slices(batches):
         ids, first, counts = np.unique(ids, return_index=True, return_counts=True)
         sizes = (ends - starts)[first]
         offsets = np.concatenate([[0], np.cumsum(sizes)])
@@ -63,6 +64,25 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["id", "lang", "word", "n"])
 
 
+def _clauses(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The clause and the id of all words, for about SUFFIX_BYTES of text at once.
+
+    Words are found in smaller slices, since their hashes take many times the memory of the text.
+    """
+    clauses, ids, size, last = [], [], 0, 0
+    for _, raw, own, starts, _, found in _slices(batches):
+        # Neither number ever falls, so their sum changes with the text and with the clause.
+        clause = last + 1 + own + np.cumsum(CLAUSE_ENDS[raw], dtype=np.int32)[starts]
+        clauses.append(clause)
+        ids.append(found)
+        size, last = size + len(raw), clause[-1]
+        if size >= SUFFIX_BYTES:
+            yield np.concatenate(clauses), np.concatenate(ids)
+            clauses, ids, size, last = [], [], 0, 0
+    if ids:
+        yield np.concatenate(clauses), np.concatenate(ids)
+
+
 def routed_words(hot: np.ndarray) -> np.ndarray:
     """By how many leading words each suffix is dealt: two, and one more for each that follows only hot ones.
 
@@ -76,15 +96,13 @@ def _suffixes(longest: int, groups: int, frequent: list[int]):
     frequent = np.array(frequent, np.int64).view(np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, raw, own, starts, _, ids in _slices(batches, SUFFIX_BYTES):
-            clause = np.cumsum(CLAUSE_ENDS[raw], dtype=np.int32)[starts]
+        for clause, ids in _clauses(batches):
             words, code = np.unique(ids, return_inverse=True)
             words = np.concatenate([np.zeros(1, np.uint64), words])  # code 0: no word left
             codes = np.zeros((longest, len(code)), np.int32)
             codes[0] = code + 1
-            for k in range(1, longest):
-                same = (own[k:] == own[:-k]) & (clause[k:] == clause[:-k])
-                codes[k, : len(code) - k] = np.where(same, codes[0, k:], 0)
+            for k in range(1, min(longest, len(code))):
+                codes[k, :-k] = np.where(clause[k:] == clause[:-k], codes[0, k:], 0)
             codes = codes[:, codes[1] > 0]
             if not codes.shape[1]:
                 continue
@@ -147,23 +165,28 @@ def _phrases(longest: int, least: int, frequent: list[int]):
     frequent = np.array(frequent, np.int64).view(np.uint64)
 
     def run(table: pa.Table) -> pa.Table:
-        words = [np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()]
-        vocabulary, places = np.unique(np.concatenate(words), return_inverse=True)
-        places = places.astype(np.int32)
-        counts = [_unpacked(x) for x in table["counts"]]
-        codes = np.empty((longest, sum(map(len, counts))), np.int32)
-        begin = at = 0
-        for own, part, packed in zip(words, counts, table["codes"], strict=True):
-            codes[:, at : at + len(part)] = places[begin : begin + len(own)][_unpacked(packed).reshape(longest, -1)]
-            begin, at = begin + len(own), at + len(part)
-        counts = np.concatenate(counts).astype(np.int64)
-        route = routed_words(np.isin(vocabulary, frequent)[codes])
-
-        # All suffixes with the same two words are here, unless both are hot: most pairs are too rare.
-        pairs = codes[0].astype(np.int64) * len(vocabulary) + codes[1]
-        _, pair = np.unique(pairs, return_inverse=True)
-        stay = (np.bincount(pair, counts)[pair] >= least) | (route > 2)
-        codes, counts, route = codes[:, stay], counts[stay], route[stay]
+        def slices() -> Iterator[tuple]:
+            """The words, codes, counts and hashed pairs of the suffixes, one slice after the other."""
+            for words, codes, counts in zip(table["words"], table["codes"], table["counts"], strict=True):
+                words = np.frombuffer(words.as_buffer(), np.uint64)
+                codes = _unpacked(codes).reshape(longest, -1)
+                pairs = mix(mix(words[codes[0]]) + words[codes[1]]) >> np.uint64(64 - PAIR_BITS)
+                yield words, codes, _unpacked(counts), pairs.astype(np.int64)
+
+        # All suffixes with the same two words are here, unless both are hot.  Most pairs are too
+        # rare: what they share a hash with is too, and only the other suffixes are unpacked for good.
+        sums = np.zeros(1 << PAIR_BITS)
+        for _, _, counts, pairs in slices():
+            np.add.at(sums, pairs, counts)
+        vocabulary = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["words"]]))
+        kept = []
+        for words, codes, counts, pairs in slices():
+            route = routed_words(np.isin(words, frequent)[codes])
+            stay = (sums[pairs] >= least) | (route > 2)
+            places = np.searchsorted(vocabulary, words).astype(np.int32)
+            kept.append((places[codes[:, stay]], counts[stay].astype(np.int64), route[stay].astype(np.int8)))
+        codes, counts, route = (np.concatenate(x, axis=-1) for x in zip(*kept, strict=True))
+        del kept
         found = []
         for dealt_by in range(2, longest + 1):
             chosen = route == dealt_by

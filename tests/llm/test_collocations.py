@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -57,3 +58,23 @@ def test_long_batches_are_handled_in_small_parts():
     counts = [part.column("n").to_pylist() for part in collocations._vocabulary(iter([batch]))]
     assert [sum(x) for x in zip(*counts, strict=True)] == [500_000] * 3
     assert max(sum(x) for x in counts) * len("one two three ") / 3 <= 2 << 20
+
+
+def test_few_words_make_suffixes():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": ["one two three"]})
+    (part,) = collocations._suffixes(5, 1, [])(iter([batch]))
+    found = collocations._phrases(5, 1, [])(pa.Table.from_batches([part]))
+    assert sorted(map(len, found["words"].to_pylist())) == [2, 2, 3]
+
+
+def test_suffixes_take_little_memory():
+    rng = random.Random(7)
+    words = [f"word{k}" for k in range(3_000)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 1_000, "text": [" ".join(rng.choices(words, k=1_100)) for _ in range(1_000)]})
+    tracemalloc.start()
+    try:
+        for _ in collocations._suffixes(5, 3, [])(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 240 << 20
+    finally:
+        tracemalloc.stop()
