@@ -4,14 +4,20 @@ A byte-level tokenizer splits a text before each single space that stands
 between two words, so such pieces can be encoded apart from each other.  Most of
 them repeat, and only new ones go through the tokenizer.  Texts with other runs
 of white space, or with a special token's text, are encoded whole.
+
+The tokenizer would not cut a piece of letters any further, so its model gets
+such a word directly, which takes half the time.
 """
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
+import string
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +25,9 @@ import pyarrow.compute as pc
 
 #: A space before the end, before other white space, or a special token's brackets.
 NOT_APART = r" (?:$|[\t-\r\x1c-\x20\x{85}\x{a0}\x{180e}\pZ])|<\|"
+PUNCTUATION = string.punctuation
+#: Latin letters, perhaps after a space, and ASCII punctuation, which the tokenizer cuts off as one more word.
+WORD = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]+[{re.escape(PUNCTUATION)}]*").fullmatch
 #: Pieces kept; beyond them the less used half goes, which bounds a worker's memory.
 CACHED_PIECES = 300_000
 #: Text bytes to encode at once.
@@ -29,6 +38,19 @@ ENCODED_CHARS = 50_000
 JOINED_PIECES = 2_000
 
 
+def _byte_characters() -> str:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Printable characters of Latin-1 stand for themselves, and those from U+0100 on for the other bytes.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(byte if byte in printable else next(others)) for byte in range(256))
+
+
+BYTE_CHARACTERS = _byte_characters()
+
+
 def _appended(array: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
     """The array with new values after the used ones; it grows by half or more at a time."""
     if used + len(new) > len(array):
@@ -78,8 +100,25 @@ class PieceEncoder:
                 begin, size = end, 0
         return found
 
+    def _words(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces joined, and where each piece's ids end, for pieces that match WORD."""
+        written, _ = codecs.charmap_decode("\n".join(pieces).encode(), "strict", BYTE_CHARACTERS)
+        tokenize = self.tokenizer.model.tokenize
+        ids: list[int] = []
+        ends: list[int] = []
+        tails: dict[str, list[int]] = {"": []}
+        for word in written.split(BYTE_CHARACTERS[10]):
+            stem = word.rstrip(PUNCTUATION)
+            ids += [token.id for token in tokenize(stem)]
+            tail = word[len(stem) :]
+            if tail not in tails:
+                tails[tail] = [token.id for token in tokenize(tail)]
+            ids += tails[tail]
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.array(ends)
+
     def _apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces joined, and where each piece's ids end."""
+        """The same for any pieces."""
         found = self._whole(pieces)
         return np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
 
@@ -94,16 +133,25 @@ class PieceEncoder:
         sizes = pc.binary_length(pa.array(pieces, pa.large_string())).to_numpy()
         return ids, np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(sizes)) + 1
 
-    def _learn(self, pieces: list[str], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The code of each piece; new ones are encoded."""
-        new = list(dict.fromkeys(piece for piece in pieces if piece not in self.codes))
-        if new:
-            first, (ids, ends) = len(self.codes), encode(new)
-            self.codes.update(zip(new, range(first, first + len(new)), strict=True))
-            self.ids = _appended(self.ids, self.ends[first], ids)
-            self.ends = _appended(self.ends, first + 1, self.ends[first] + ends)
-            self.uses = _appended(self.uses, first, np.zeros(len(new), np.int64))
-        codes = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
+    def _add(self, new: list[str], ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Store new pieces with their ids; returns their codes."""
+        first = len(self.codes)
+        self.codes.update(zip(new, range(first, first + len(new)), strict=True))
+        self.ids = _appended(self.ids, self.ends[first], ids)
+        self.ends = _appended(self.ends, first + 1, self.ends[first] + ends)
+        self.uses = _appended(self.uses, first, np.zeros(len(new), np.int64))
+        return np.arange(first, first + len(new))
+
+    def _learn(self, pieces: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], before: str = "") -> np.ndarray:
+        """The code of each distinct piece, with ``before`` in front; new ones that are no words go to ``encode``."""
+        pieces = [before + piece for piece in pieces.to_numpy(zero_copy_only=False)]
+        codes = np.fromiter(map(self.codes.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(codes < 0)
+        words = np.fromiter((WORD(pieces[k]) is not None for k in new.tolist()), bool, len(new))
+        for group, method in ((new[words], self._words), (new[~words], encode)):
+            if len(group):
+                found = [pieces[k] for k in group.tolist()]
+                codes[group] = self._add(found, *method(found))
         self.uses[codes] += 1
         return codes
 
@@ -117,10 +165,9 @@ class PieceEncoder:
         bounds = split.offsets.to_numpy()
         pieces = split.flatten().dictionary_encode()
         # The first piece of a text has no space before it.
-        spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), pieces.dictionary, pa.scalar("", pa.large_string()))
-        spaced = self._learn(spaced.to_pylist(), self._joined)
-        codes = spaced[pieces.indices.to_numpy()]
-        codes[bounds[:-1] - bounds[0]] = self._learn(pc.list_element(split, 0).to_pylist(), self._apart)
+        codes = self._learn(pieces.dictionary, self._joined, " ")[pieces.indices.to_numpy()]
+        first = pc.list_element(split, 0).dictionary_encode()
+        codes[bounds[:-1] - bounds[0]] = self._learn(first.dictionary, self._apart)[first.indices.to_numpy()]
         lengths = self.ends[codes + 1] - self.ends[codes]
         total = np.concatenate([[0], np.cumsum(lengths)])
         ids = self._lists(codes).flatten().to_numpy()
