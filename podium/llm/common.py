@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def freeing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run`` for mapInArrow, with the memory that its batches took given back at the end.
+
+    Spark keeps idle Python workers for later tasks, and whatever they hold is
+    missing for other work on the same executor.
+    """
+
+    def freed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return freed
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; other letters keep their case, unlike with lower()."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from podium.llm.common import freeing
 from podium.llm.shingles import byte_buffer, text_slices
 from podium.sources.storage import ship_package
 
@@ -206,4 +207,4 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "lang_pred", "score"])
 
     schema = StructType([*docs.schema.fields, *StructType.fromDDL("lang_pred string, score double").fields])
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(freeing(run), schema)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.common import saved
+from podium.llm.common import freeing, saved
 from podium.llm.components import components
 from podium.llm.placed import PLACE, placed
 from podium.llm.shingles import mix, shingle_sets, text_slices
@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = saved(
         docs.select("doc_id", "text").mapInArrow(
-            _signatures(shingle_words, band_rows(percent)),
+            freeing(_signatures(shingle_words, band_rows(percent))),
             f"doc_id {kind}, n_shingles long, digest long, digest2 long, bands array<long>, "
             + ", ".join(f"{k} long" for k in OUTLINE),
         ),
@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
         right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
         both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-        return both.mapInArrow(_similar(shingle_words, percent), both.select("a", "b").schema)
+        return both.mapInArrow(freeing(_similar(shingle_words, percent)), both.select("a", "b").schema)
 
     def apart(groups: DataFrame | None) -> DataFrame:
         """The members, with their groups, of bands that hold more than one group."""

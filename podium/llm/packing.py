@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.common import saved
+from podium.llm.common import freeing, saved
 from podium.llm.shingles import text_slices
-from podium.llm.tokens import TEXT_BYTES, encoder
+from podium.llm.tokens import TEXT_BYTES, PieceEncoder
 from podium.sources.storage import ship_package
 
 #: Pieces packed together.
@@ -111,7 +111,7 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarr
 
 def _pieces(tokenizer: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = PieceEncoder(tokenizer).encode
         for batch in batches:
             for begin, stop in text_slices(batch.column(1), TEXT_BYTES):
                 ids, bounds = encode(batch.column(1).slice(begin, stop - begin))
@@ -164,7 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
-    pieces = saved(docs.mapInArrow(_pieces(tokenizer, capacity, end_id), columns), "pieces")
+    pieces = saved(docs.mapInArrow(freeing(_pieces(tokenizer, capacity, end_id)), columns), "pieces")
     groups = -(-pieces.count() // GROUP_PIECES)
     dealt = pieces.withColumn("group", F.floor(F.rand(7) * groups))
     return dealt.groupBy("group").applyInArrow(_pack(capacity), f"{columns}, sequence_id long, offset long")

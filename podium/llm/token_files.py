@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.common import saved
+from podium.llm.common import freeing, saved
 from podium.llm.shingles import text_slices
-from podium.llm.tokens import TEXT_BYTES, encoder
+from podium.llm.tokens import TEXT_BYTES, PieceEncoder
 from podium.sources.storage import new_work_folder, ship_package
 
 #: Ids in a shard, unless one document has more.
@@ -123,7 +123,7 @@ class WaveletMatrix:
 
 def _shards(tokenizer: str, end_id: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = PieceEncoder(tokenizer).encode
         docs: list[pa.Array] = []
         ids: list[np.ndarray] = []
         lengths: list[np.ndarray] = []
@@ -176,7 +176,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"shard long, n_tokens long, doc_ids array<{kind}>, lengths array<long>, planes binary"
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    shards = ordered.mapInArrow(_shards(tokenizer, end_id, bits), schema)
+    shards = ordered.mapInArrow(freeing(_shards(tokenizer, end_id, bits)), schema)
     shards = shards.withColumn("part", F.spark_partition_id())
     shards.write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(folder)
     return folder

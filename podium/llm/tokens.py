@@ -59,18 +59,28 @@ def _appended(array: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
     return array
 
 
+@lru_cache(maxsize=1)
+def _loaded(path: str):
+    """The tokenizer in a file and the number of bytes that each id stands for, loaded once in a worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    # A byte-level vocabulary writes each byte as one character.
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return tokenizer, sizes
+
+
 class PieceEncoder:
-    """Encodes texts with one tokenizer file of the tokenizers library."""
+    """Encodes texts with one tokenizer file of the tokenizers library.
+
+    Each task makes its own, as the pieces would take much memory in idle workers.
+    """
 
     def __init__(self, path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        # A byte-level vocabulary writes each byte as one character.
-        vocabulary = self.tokenizer.get_vocab()
-        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.tokenizer, self.sizes = _loaded(path)
         self.codes: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
@@ -179,9 +189,3 @@ class PieceEncoder:
         for row, found in zip(at, self._whole(texts.filter(pa.array(whole)).to_pylist()), strict=True):
             each[row] = np.array(found, np.uint32)
         return np.concatenate(each), np.concatenate([[0], np.cumsum([len(x) for x in each])])
-
-
-@lru_cache(maxsize=1)
-def encoder(path: str) -> PieceEncoder:
-    """The worker's encoder for a tokenizer file, loaded once."""
-    return PieceEncoder(path)
