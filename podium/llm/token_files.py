@@ -27,7 +27,7 @@ from podium.llm.shingles import text_slices
 from podium.llm.tokens import TEXT_BYTES, PieceEncoder
 from podium.sources.storage import new_work_folder, ship_package
 
-#: Ids in a shard, unless one document has more.
+#: A shard ends with the document that brings it to so many ids.
 SHARD_TOKENS = 2_000_000
 BLOCK = 512  # bits between stored ranks
 
@@ -144,14 +144,19 @@ def _shards(tokenizer: str, end_id: int, bits: int):
         for batch in batches:
             for start, stop in text_slices(batch.column(1), TEXT_BYTES):
                 found, bounds = encode(batch.column(1).slice(start, stop - start))
-                ids.append(np.insert(found, bounds[1:], end_id).astype(np.uint32))
-                docs.append(batch.column(0).slice(start, stop - start))
-                lengths.append(np.diff(bounds) + 1)
-                waiting += len(ids[-1])
-                if waiting >= SHARD_TOKENS:
-                    yield written()
-                    shard, waiting = shard + 1, 0
-                    docs.clear(), ids.clear(), lengths.clear()
+                found = np.insert(found, bounds[1:], end_id).astype(np.uint32)
+                bounds = bounds + np.arange(len(bounds))
+                row = 0
+                while row < stop - start:
+                    last = min(int(np.searchsorted(bounds, bounds[row] + SHARD_TOKENS - waiting)), stop - start)
+                    ids.append(found[bounds[row] : bounds[last]])
+                    docs.append(batch.column(0).slice(start + row, last - row))
+                    lengths.append(np.diff(bounds[row : last + 1]))
+                    waiting, row = waiting + len(ids[-1]), last
+                    if waiting >= SHARD_TOKENS:
+                        yield written()
+                        shard, waiting = shard + 1, 0
+                        docs.clear(), ids.clear(), lengths.clear()
         if waiting:
             yield written()
 
